@@ -37,7 +37,9 @@ class Refresh:
     """Lazily built, stored tables of one store refreshed from one landing folder.
 
     ``max_run`` limits every landed table to runs up to and including it,
-    which replays the store as it stood after that run.
+    which replays the store as it stood after that run.  ``reader`` maps an
+    entity to its landed rows when they come from somewhere other than the
+    landed tables (page files, for instance).
     """
 
     def __init__(
@@ -47,8 +49,10 @@ class Refresh:
         store_root: str,
         rules: Rules = DEFAULT_RULES,
         max_run: int | None = None,
+        reader=None,
     ):
         self.spark = configure(spark)
+        self.reader = reader
         self.landing_dir = landing_dir
         self.store = TableStore(spark, store_root)
         self.rules = rules
@@ -56,7 +60,11 @@ class Refresh:
 
     # ---- landing and raw tables -------------------------------------------------
     def landed(self, entity: Entity) -> DataFrame:
-        df = read_landed(self.spark, self.landing_dir, entity)
+        """Landed rows of ``entity`` (from ``reader`` when given, else the landed table)."""
+        if self.reader is not None:
+            df = self.reader(entity)
+        else:
+            df = read_landed(self.spark, self.landing_dir, entity)
         if self.max_run is not None:
             df = df.where(F.col("run_id") <= F.lit(self.max_run))
         return df
