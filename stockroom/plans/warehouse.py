@@ -274,9 +274,9 @@ def inventory_change_log(snapshots: DataFrame) -> DataFrame:
     simple = counted.where(~F.col("_multi"))
     prev = F.lag("ats").over(per_key.orderBy("run_id"))
     first = F.row_number().over(per_key.orderBy("run_id")) == 1
-    simple_log = simple.where(
-        first | F.col("ats").isNull() | prev.isNull() | (F.col("ats") != prev)
-    )
+    simple_log = simple.withColumn(
+        "_logged", first | F.col("ats").isNull() | prev.isNull() | (F.col("ats") != prev)
+    ).where(F.col("_logged"))
 
     multi = counted.where(F.col("_multi"))
     runs = multi.groupBy("product_id", "outlet_id", "run_id").agg(
@@ -298,10 +298,9 @@ def inventory_change_log(snapshots: DataFrame) -> DataFrame:
             snap["rows"],
             lambda r: r["ats"].isNull() | ~F.array_contains(acc["latest"], r["ats"]),
         )
+        logged = F.filter(F.transform(added, lambda r: r["ats"]), lambda a: a.isNotNull())
         return F.struct(
-            F.when(F.size(added) > 0, F.transform(added, lambda r: r["ats"]))
-            .otherwise(acc["latest"])
-            .alias("latest"),
+            F.when(F.size(added) > 0, logged).otherwise(acc["latest"]).alias("latest"),
             F.concat(acc["out"], added).alias("out"),
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,26 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a shared folder.  A session whose
+    master is local runs on one machine, so when the setting is missing
+    there a fresh scratch folder is made and set as the checkpoint folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
+        return value.rstrip("/")
+    value = spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a shared folder "
-            "(or pass an explicit store path) so jobs can persist their tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a shared folder "
+                "(or pass an explicit store path) so jobs can persist their tables"
+            )
+        value = tempfile.mkdtemp(prefix="stockroom-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
