@@ -302,6 +302,10 @@ def customer_rfm(spark, landing_dir, store_root=None):
     return sales_reports.customer_rfm(_refresh(spark, landing_dir, store_root, "rfm").sales_lines, REPORT_DATE)
 
 
+def basket_pair_counts(spark, landing_dir, store_root=None):
+    return sales_reports.basket_pair_counts(_refresh(spark, landing_dir, store_root, "basket-pairs").sales_lines)
+
+
 def customer_cohorts(spark, landing_dir, store_root=None):
     return sales_reports.customer_cohorts(_refresh(spark, landing_dir, store_root, "cohorts").sales_lines)
 

@@ -310,7 +310,11 @@ def sales_anomalies(
         F.min("sale_day").alias("_first"), F.max("sale_day").alias("_last")
     )
     days = span.select("outlet_id", F.explode(F.sequence("_first", "_last")).alias("sale_day"))
-    filled = days.join(daily, ["outlet_id", "sale_day"], "left").select(
+    d = daily.select(
+        F.col("outlet_id").alias("_o"), F.col("sale_day").alias("_d"), "revenue"
+    )
+    on = days["outlet_id"].eqNullSafe(d["_o"]) & (days["sale_day"] == d["_d"])
+    filled = days.join(d, on, "left").select(
         "outlet_id", "sale_day", F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue")
     )
     w = Window.partitionBy("outlet_id").orderBy("sale_day").rowsBetween(-window_days, -1)
@@ -380,3 +384,33 @@ def demand_forecast(
         F.col("slope").alias("trend_per_week"),
         F.col("weeks_used").cast("int"),
     )
+
+
+def basket_pair_counts(lines: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Pairs of distinct products bought together in at least ``min_orders`` sales.
+
+    A pair can only reach ``min_orders`` if each of its products does, so
+    products below the threshold are dropped first (a grouped count with
+    map-side combine, joined back by a semi join).  The remaining
+    (order, product) pairs are joined with themselves on the order id,
+    keeping ``a < b`` so each unordered pair appears once per order, and
+    the pair counts are summed with map-side combine.  An order's product
+    list is bounded by the lines of one sale, and adaptive skew handling
+    splits an order key that is unusually large.
+    """
+    baskets = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    frequent = (
+        baskets.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_orders)
+        .select("product_id")
+    )
+    kept = baskets.join(frequent, "product_id", "left_semi")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    return (
+        pairs.groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .where(F.col("orders") >= min_orders)
+    )

@@ -87,8 +87,13 @@ SALES_LINE_COLUMNS = (
 )
 
 
-def sales_headers(raw_sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per-sale header columns of the sales lines, plus the line list."""
+def sales_headers(
+    raw_sales: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per-sale header columns of the sales lines, plus the line list.
+
+    ``extra`` columns of the sale records are carried along.
+    """
     pay = first_payment("register_sale_payments")
     name = clean_name("customer_name")
     return raw_sales.select(
@@ -112,12 +117,18 @@ def sales_headers(raw_sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         pay["label"].alias("payment_label"),
         sales_channel(pay["label"], rules).alias("store_type"),
         "register_sale_products",
+        *extra,
     )
 
 
-def build_sales_lines(raw_sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per sale line with the order header, payment, channel and unit rules."""
-    headers = sales_headers(raw_sales, rules)
+def build_sales_lines(
+    raw_sales: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per sale line with the order header, payment, channel and unit rules.
+
+    ``extra`` columns of the sale records are carried along after the others.
+    """
+    headers = sales_headers(raw_sales, rules, extra)
     lines = headers.withColumn("line", F.explode("register_sale_products")).drop(
         "register_sale_products"
     )
@@ -141,6 +152,7 @@ def build_sales_lines(raw_sales: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         amount(ln["price_total"]).alias("price_total"),
         ln["display_retail_price_tax_inclusive"].alias("display_retail_price_tax_inclusive"),
         ln["status"].alias("line_status"),
+        *extra,
     )
 
 

@@ -20,8 +20,12 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "common")
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for ``name``: shared definitions, then the query's own."""
+def compose(body: str) -> str:
+    """A full statement: the shared definitions, then ``body`` over them."""
     common = (_HERE / "common.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
     return f"WITH RECURSIVE\n{common}\nSELECT * FROM (\n{body}\n) AS result\n"
+
+
+def reference_sql(name: str) -> str:
+    """The full statement for ``name``."""
+    return compose((_HERE / f"{name}.sql").read_text())

@@ -15,7 +15,6 @@ from decimal import Decimal
 import duckdb
 
 from stockroom.schemas import ENTITIES
-from stockroom.sql import reference_sql
 
 
 def _norm(value, column: str):
@@ -38,19 +37,20 @@ def _norm(value, column: str):
     return value
 
 
-def duckdb_rows(sf_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with every landed table of ``sf_dir`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in ENTITIES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
-def compare(df, sf_dir: str, name: str, show: int = 5) -> list[str]:
-    """Differences between ``df`` and the reference result; empty when equal."""
-    cols, ref = duckdb_rows(sf_dir, name)
+def compare(df, sf_dir: str, sql: str, show: int = 5) -> list[str]:
+    """Differences between ``df`` and the result of ``sql``; empty when equal."""
+    cols, ref = duckdb_rows(sf_dir, sql)
     problems = []
     if list(df.columns) != cols:
         problems.append(f"columns differ: {df.columns} vs {cols}")
