@@ -19,15 +19,20 @@ def title_case(c: Column | str) -> Column:
     """Upper-case each letter at the start or after a non-alphanumeric character.
 
     The text is cut after every non-alphanumeric character, the first code
-    point of each piece is upper-cased and the rest left as is.  Spark's own
+    point of each piece is upper-cased (only where its upper case is one
+    code point) and the rest left as is.  Spark's own
     ``initcap`` only starts words after white space, so ``o'neil`` would stay
     ``O'neil``.
     """
     pieces = F.split(_col(c), _AFTER_NON_ALNUM)
-    capped = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)),
-    )
+
+    def cap(p):
+        first = F.substring(p, 1, 1)
+        upper = F.upper(first)
+        # One code point to one: a letter whose upper case is longer stays as it is.
+        return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first), F.substring(p, 2, 1 << 30))
+
+    capped = F.transform(pieces, cap)
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
         F.array_join(capped, "")
     )

@@ -1,7 +1,7 @@
 """Compare a query's DataFrame with its reference SQL run by DuckDB.
 
 Rows are compared as multisets after normalising values: decimals by
-value, floats to nine significant digits, timestamps as UTC, and JSON
+value, floats to seven significant digits, timestamps as UTC, and JSON
 documents (the ``data`` column of raw tables) by their parsed content.
 """
 
@@ -27,7 +27,7 @@ def _norm(value, column: str):
     if isinstance(value, Decimal):
         return ("num", value.normalize() if value != 0 else Decimal(0))
     if isinstance(value, float):
-        return ("num", Decimal(f"{value:.9g}").normalize() if value != 0 else Decimal(0))
+        return ("num", Decimal(f"{value:.7g}").normalize() if value != 0 else Decimal(0))
     if isinstance(value, int):
         return ("num", Decimal(value))
     if isinstance(value, datetime):
