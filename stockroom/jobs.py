@@ -357,7 +357,9 @@ def sales_anomalies(spark, landing_dir, store_root=None):
 
 
 def demand_forecast(spark, landing_dir, store_root=None):
-    return sales_reports.demand_forecast(_at_outlet(_refresh(spark, landing_dir, store_root, "forecast")))
+    """Weekly demand forecast per outlet and product, with the stock it leaves in the ledger."""
+    r = _refresh(spark, landing_dir, store_root, "forecast")
+    return sales_reports.demand_forecast(_at_outlet(r), ledger=r.ledger)
 
 
 def customer_identity_clusters(spark, landing_dir, store_root=None):

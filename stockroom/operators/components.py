@@ -3,7 +3,10 @@
 Records and keys form a bipartite graph.  Each round every key takes the
 smallest label among its records and every record the smallest label among
 its keys (and its own), until no label changes; labels start as record ids,
-so each component ends labelled by its smallest id.  Both steps are grouped
+so each component ends labelled by its smallest id.  After each round every
+record also takes its label's own label (pointer jumping), so a long chain
+of linked records needs a number of rounds logarithmic in its length, not
+linear.  Both steps are grouped
 minimums with map-side combine, so a key shared by a large share of the
 records (one email on a third of them) costs one partial row per map task,
 and the record-to-key join is left to adaptive skew handling.  Every round's
@@ -39,9 +42,15 @@ def connected_components(
             "node",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
+        )
+        hop = updated.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        jumped = updated.join(hop, updated["label"] == hop["_via"], "left").select(
+            "node",
+            F.least("label", F.coalesce("_hop", "label")).alias("label"),
+            F.col("_changed") | F.coalesce(F.col("_hop") < F.col("label"), F.lit(False)),
+        ).toDF("node", "label", "_changed").checkpoint()
+        changed = jumped.where("_changed").limit(1).count() > 0
+        labels = jumped.drop("_changed")
         if not changed:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -333,7 +333,10 @@ def sales_anomalies(
 
 
 def demand_forecast(
-    lines_at_outlet: DataFrame, horizon_weeks: int = 4, history_weeks: int = 8
+    lines_at_outlet: DataFrame,
+    horizon_weeks: int = 4,
+    history_weeks: int = 8,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly units forecast per outlet and product from a linear trend of recent weeks.
 
@@ -341,6 +344,11 @@ def demand_forecast(
     the product at the outlet and the last week of all sales) feed a least
     squares line over the last ``history_weeks`` weeks; the forecast for each
     of the next ``horizon_weeks`` weeks is that line, never below 0.
+
+    With a ``ledger``, each forecast row also carries the key's stock on hand
+    when the forecast starts (``current_ats``), the stock left after the
+    forecast demand up to and including that week (``projected_ats``) and
+    the units to order so that it does not fall below 0 (``order_units``).
     """
     weekly = lines_at_outlet.where(
         F.col("product_id").isNotNull() & F.col("sale_date").isNotNull()
@@ -374,7 +382,7 @@ def demand_forecast(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("weeks_ahead")
     )
     level = F.col("mean_units") + F.col("slope") * (F.col("weeks_ahead") - F.col("_mx"))
-    return ahead.select(
+    forecast = ahead.select(
         "outlet_id",
         "product_id",
         F.date_add(last_week, F.col("weeks_ahead") * 7).alias("week_start"),
@@ -384,6 +392,22 @@ def demand_forecast(
         F.col("slope").alias("trend_per_week"),
         F.col("weeks_used").cast("int"),
     )
+    if ledger is None:
+        return forecast
+    from stockroom.plans.stock import stock_on_hand_at
+
+    start = F.date_add(F.lit(last_week), 7).cast("timestamp")
+    on_hand = stock_on_hand_at(ledger, start).withColumnRenamed("ats", "current_ats")
+    joined = forecast.join(on_hand, ["outlet_id", "product_id"], "left").withColumn(
+        "current_ats", F.coalesce("current_ats", F.lit(0).cast("bigint"))
+    )
+    upto = Window.partitionBy("outlet_id", "product_id").orderBy("weeks_ahead").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    projected = F.col("current_ats") - F.sum("forecast_units").over(upto)
+    return joined.withColumn("projected_ats", projected).withColumn(
+        "order_units", F.ceil(F.greatest(-F.col("projected_ats"), F.lit(0.0))).cast("bigint")
+    )
 
 
 def basket_pair_counts(lines: DataFrame, min_orders: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -113,7 +113,10 @@ def ats_ledger(history: DataFrame) -> DataFrame:
     return replay_ledger(ledger_steps(history))
 
 
-def _ts(t: datetime | str):
+def _ts(t):
+    """A timestamp column from a datetime, a text or a column."""
+    if isinstance(t, Column):
+        return t
     return F.lit(t).cast("timestamp") if isinstance(t, str) else F.lit(t)
 
 
@@ -121,7 +124,7 @@ def keyed_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("outlet_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def stock_on_hand_at(ledger: DataFrame, t: datetime | str) -> DataFrame:
+def stock_on_hand_at(ledger: DataFrame, t: datetime | str | Column) -> DataFrame:
     """Balance of every ledger key as of ``t`` (inclusive); 0 before the first row or for NULL."""
     at = _ts(t)
     ordering = F.when(F.col("asof_time") <= at, F.col("asof_time"))

@@ -132,3 +132,13 @@ def test_page_files_round_trip(spark, data_root, folder, tmp_path):
         return Counter(r.j for r in df.select(doc).collect())
 
     assert rendered(back) == rendered(landed)
+
+
+def test_long_chain_needs_few_rounds(spark):
+    n = 300
+    edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node STRING")
+    got = connected_components(
+        nodes, spark.createDataFrame(edges, "node STRING, key STRING"), max_rounds=40
+    ).collect()
+    assert {r.component for r in got} == {"n0000"} and len(got) == n
