@@ -390,6 +390,16 @@ def supplier_receipts_monthly(spark, landing_dir, store_root=None):
     return stock_reports.supplier_receipts_monthly(_refresh(spark, landing_dir, store_root, "receipts").movement_lines)
 
 
+def supplier_lead_times(spark, landing_dir, store_root=None):
+    r = _refresh(spark, landing_dir, store_root, "lead-times")
+    return stock_reports.supplier_lead_times(r.raw(STOCK_MOVEMENTS))
+
+
+def ledger_reconciliation(spark, landing_dir, store_root=None):
+    r = _refresh(spark, landing_dir, store_root, "reconciliation")
+    return stock_reports.ledger_reconciliation(r.inventory_log, r.ledger)
+
+
 def reorder_alerts(spark, landing_dir, store_root=None):
     return stock_reports.reorder_alerts(_refresh(spark, landing_dir, store_root, "reorder").inventory_snapshot)
 

@@ -254,3 +254,56 @@ def unknown_supplier_products(products: DataFrame, suppliers: DataFrame) -> Data
         .select("product_id", "supplier_name", F.lit("missing").alias("reason"))
         .unionByName(unmatched.select("product_id", "supplier_name", F.lit("unmatched").alias("reason")))
     )
+
+
+def supplier_lead_times(raw_movements: DataFrame) -> DataFrame:
+    """Days from ordering to receipt of supplier deliveries, per supplier and month received.
+
+    One row per stored supplier movement with status ``RECEIVED`` and a
+    receipt time, grouped by supplier (NULL forms a group) and the UTC
+    month of receipt: deliveries, mean and longest days from ``created_at``
+    to ``received_at`` (deliveries without a creation time are left out of
+    both), and deliveries received after their ``due_at``.
+    """
+    from stockroom.functions.values import timestamp
+
+    rec = raw_movements.where(
+        (F.col("type") == "SUPPLIER") & (F.col("status") == RECEIVED)
+    ).select(
+        "supplier_id",
+        timestamp("received_at").alias("received_at"),
+        timestamp("created_at").alias("created_at"),
+        timestamp("due_at").alias("due_at"),
+    ).where(F.col("received_at").isNotNull())
+    days = (F.unix_timestamp("received_at") - F.unix_timestamp("created_at")) / F.lit(86400.0)
+    return rec.groupBy("supplier_id", F.trunc(F.to_date("received_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg(days).alias("avg_lead_days"),
+        F.max(days).alias("max_lead_days"),
+        F.count(F.when(F.col("received_at") > F.col("due_at"), 1)).alias("late"),
+    )
+
+
+def ledger_reconciliation(inventory_log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each logged catalogue count against the ledger balance just before it.
+
+    The log's counts are themselves ledger resets, so the difference shows
+    how far the replay of receipts, transfers and sales drifted from the
+    counted stock since the previous reset.  Counts of one outlet, product
+    and time are summed, as the ledger sums them.
+    """
+    counts = (
+        inventory_log.where(
+            F.col("outlet_id").isNotNull() & F.col("ats").isNotNull() & F.col("asof_time").isNotNull()
+        )
+        .groupBy("outlet_id", "product_id", F.col("asof_time").alias("counted_at"))
+        .agg(F.sum("ats").cast(UNITS).alias("counted"))
+    )
+    looked = balance_asof(counts, ledger, "counted_at", strict=True, out_col="expected")
+    return looked.select(
+        *_KEY,
+        "counted_at",
+        "counted",
+        "expected",
+        (F.col("counted") - F.col("expected")).cast(UNITS).alias("drift"),
+    )
