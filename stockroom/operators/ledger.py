@@ -16,7 +16,8 @@ The replay is expressed without a row loop:
   depends on the sign of the balance.  ``k`` is a fold over the segment's
   halves (``aggregate`` over a running ``collect_list``), so its cost is
   quadratic in the number of halves between two resets and zero for
-  segments without halves;
+  segments without halves.  Keys with more than ``MAX_WINDOW_HALVES``
+  halves are replayed by a plain per-key fold instead, which is linear;
 * NULL units change nothing once a balance exists;
 * the write test compares each balance with the previous one, and rows at
   one instant collapse to the balance after the last step of that instant.
@@ -27,6 +28,9 @@ the replay costs one shuffle and one sort, and keys replay in parallel.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -43,8 +47,34 @@ def _order():
     return [F.col("received_at").asc_nulls_last(), F.col("status").asc_nulls_last()]
 
 
-def replay_keyed(steps: DataFrame) -> DataFrame:
-    """Ledger rows of steps that have an outlet, a product and a time."""
+# Keys with more exact-half steps than this replay in a per-key fold,
+# since the window replay's running list of halves grows with them.
+MAX_WINDOW_HALVES = 256
+
+_STEP_COLUMNS = ["outlet_id", "status", "product_id", "received_at", "units"]
+
+
+def replay_keyed(steps: DataFrame, max_window_halves: int = MAX_WINDOW_HALVES) -> DataFrame:
+    """Ledger rows of steps that have an outlet, a product and a time.
+
+    Keys with at most ``max_window_halves`` exact-half steps replay with
+    window functions; the others replay in one ``applyInPandas`` fold per
+    key, linear in the key's steps.  Both read the same partitioning on
+    (outlet, product), so the split adds no shuffle.
+    """
+    u = F.col("units")
+    half = u.isNotNull() & ~F.col("status").isin(*RESET_STATUSES) & ((u - F.floor(u)) == F.lit(0.5))
+    counted = steps.withColumn(
+        "_key_halves", F.sum(half.cast("int")).over(Window.partitionBy(*_KEY))
+    )
+    few = counted.where(F.col("_key_halves") <= max_window_halves).select(*_STEP_COLUMNS)
+    many = counted.where(F.col("_key_halves") > max_window_halves).select(*_STEP_COLUMNS)
+    folded = many.groupBy(*_KEY).applyInPandas(_fold_key, LEDGER_DDL)
+    return _replay_windows(few).unionByName(folded)
+
+
+def _replay_windows(steps: DataFrame) -> DataFrame:
+    """Ledger rows of anchored steps, replayed with window functions."""
     key_w = Window.partitionBy(*_KEY).orderBy(*_order())
     running = key_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -106,13 +136,46 @@ def replay_unanchored(steps: DataFrame) -> DataFrame:
     )
 
 
-def replay_ledger(steps: DataFrame) -> DataFrame:
+def replay_ledger(steps: DataFrame, max_window_halves: int = MAX_WINDOW_HALVES) -> DataFrame:
     """The ledger for ledger steps ``(outlet_id, status, product_id, received_at, units)``.
 
     Steps with a NULL product never reach the ledger.
     """
     with_product = steps.where(F.col("product_id").isNotNull())
     anchored = F.col("outlet_id").isNotNull() & F.col("received_at").isNotNull()
-    keyed = replay_keyed(with_product.where(anchored))
+    keyed = replay_keyed(with_product.where(anchored), max_window_halves)
     loose = replay_unanchored(with_product.where(~anchored))
     return keyed.unionByName(loose)
+
+
+def _round_half_away(x: Decimal) -> int:
+    return int(x.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+
+
+def _fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The ledger rows of one key, replaying its steps one at a time (linear)."""
+    pdf = pdf.sort_values(["received_at", "status"], kind="mergesort")
+    rows: list[list] = []
+    for status, units, t in zip(pdf["status"], pdf["units"], pdf["received_at"]):
+        prev = rows[-1] if rows else None
+        if units is None or units != units:
+            new = None
+        elif status in RESET_STATUSES:
+            new = _round_half_away(Decimal(units))
+        else:
+            base = prev[0] if prev is not None and prev[0] is not None else 0
+            new = _round_half_away(base + Decimal(units))
+        if prev is None or prev[0] is None or (new is not None and new != prev[0]):
+            if prev is not None and prev[1] == t:
+                prev[0] = new
+            else:
+                rows.append([new, t])
+    first = pdf.iloc[0]
+    return pd.DataFrame(
+        {
+            "outlet_id": [first["outlet_id"]] * len(rows),
+            "product_id": [first["product_id"]] * len(rows),
+            "ats": pd.array([r[0] for r in rows], dtype="Int64"),
+            "asof_time": [r[1] for r in rows],
+        }
+    )

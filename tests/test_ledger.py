@@ -28,8 +28,8 @@ def steps_df(spark, events, outlet="O", product="P"):
     return spark.createDataFrame(rows, STEP_DDL)
 
 
-def ledger_of(spark, events, **kw):
-    out = replay_ledger(steps_df(spark, events, **kw)).collect()
+def ledger_of(spark, events, max_window_halves=256, **kw):
+    out = replay_ledger(steps_df(spark, events, **kw), max_window_halves).collect()
     return sorted(
         ((r.ats, r.asof_time) for r in out),
         key=lambda x: (x[1] is None, x[1] or T0, x[0] is None, x[0] or 0),
@@ -58,6 +58,12 @@ def test_worked_cases(spark, name):
     assert ledger_of(spark, events) == [(a, at(t)) for a, t in expected]
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_worked_cases_folded_step_by_step(spark, name):
+    events, expected = CASES[name]
+    assert ledger_of(spark, events, max_window_halves=0) == [(a, at(t)) for a, t in expected]
+
+
 def test_simultaneous_resets_add_after_grouping(spark):
     from stockroom.plans.stock import ledger_steps
 
@@ -103,7 +109,8 @@ def fold(events):
     return rows
 
 
-def test_matches_sequential_fold(spark):
+@pytest.mark.parametrize("max_window_halves", [256, 0, 2])
+def test_matches_sequential_fold(spark, max_window_halves):
     rng = random.Random(7)
     all_rows, expected = [], []
     for key in range(60):
@@ -121,5 +128,6 @@ def test_matches_sequential_fold(spark):
     def key(r):
         return (r[0], r[2], r[1] is None, r[1] or 0)
 
-    got = sorted(((r.outlet_id, r.ats, r.asof_time) for r in replay_ledger(df).collect()), key=key)
+    out = replay_ledger(df, max_window_halves).collect()
+    got = sorted(((r.outlet_id, r.ats, r.asof_time) for r in out), key=key)
     assert got == sorted(expected, key=key)
