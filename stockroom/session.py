@@ -18,6 +18,21 @@ SESSION_CONF = {
 }
 
 
+# Sizing for large inputs, applied when this module builds the session:
+# 256 MB input splits and shuffle partitions of about 256 MB after adaptive
+# coalescing, starting from many shuffle partitions so that no task of a
+# large shuffle outgrows executor memory; skewed partitions over 1 GB and
+# five times the median are split by adaptive skew-join handling.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in SESSION_CONF.items():
@@ -38,6 +53,9 @@ def build_session(
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    if not (master or "").startswith("local"):
+        for key, value in CLUSTER_CONF.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
