@@ -395,6 +395,11 @@ def supplier_lead_times(spark, landing_dir, store_root=None):
     return stock_reports.supplier_lead_times(r.raw(STOCK_MOVEMENTS))
 
 
+def consignment_performance(spark, landing_dir, store_root=None):
+    r = _refresh(spark, landing_dir, store_root, "consignments")
+    return stock_reports.consignment_performance(r.raw(CONSIGNMENTS))
+
+
 def ledger_reconciliation(spark, landing_dir, store_root=None):
     r = _refresh(spark, landing_dir, store_root, "reconciliation")
     return stock_reports.ledger_reconciliation(r.inventory_log, r.ledger)

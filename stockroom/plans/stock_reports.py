@@ -307,3 +307,30 @@ def ledger_reconciliation(inventory_log: DataFrame, ledger: DataFrame) -> DataFr
         "expected",
         (F.col("counted") - F.col("expected")).cast(UNITS).alias("drift"),
     )
+
+
+def consignment_performance(raw_consignments: DataFrame) -> DataFrame:
+    """Delivery performance of consignments per receiving outlet, type and month ordered.
+
+    One row per outlet (NULL forms a group), type (NULL forms a group) and
+    the UTC month of ``consignment_date`` (NULL forms a group):
+    consignments, those received, those received no later than their due
+    time, and the mean days from ordering to receipt over the consignments
+    that have both times.
+    """
+    from stockroom.functions.values import timestamp
+
+    c = raw_consignments.select(
+        "outlet_id",
+        "type",
+        timestamp("consignment_date").alias("ordered"),
+        timestamp("due_at").alias("due"),
+        timestamp("received_at").alias("received"),
+    )
+    days = (F.unix_timestamp("received") - F.unix_timestamp("ordered")) / F.lit(86400.0)
+    return c.groupBy("outlet_id", "type", F.trunc(F.to_date("ordered"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("consignments"),
+        F.count("received").alias("received"),
+        F.count(F.when(F.col("received") <= F.col("due"), 1)).alias("on_time"),
+        F.avg(days).alias("avg_days_to_receive"),
+    )
