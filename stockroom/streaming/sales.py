@@ -21,6 +21,12 @@ A batch writes only the partitions of its own runs (dynamic partition
 overwrite) and reads only what earlier runs wrote, or what it wrote
 itself, so a batch replayed after a crash writes the same files again and
 changes nothing.
+
+``compact()`` folds everything applied so far into a new version of three
+base tables (current arrivals, their lines, summed hourly sales) stamped
+with the last run they include; reads then take the base plus only the
+runs after it, so their cost stops growing with the number of runs.
+Earlier files are left in place and simply no longer read.
 """
 
 from __future__ import annotations
@@ -43,6 +49,7 @@ ARRIVAL_LINES = "sale_arrival_lines"
 HOURLY = "hourly_contributions"
 SEEN = "seen_sale_ids"
 LATE = "late_arrival_report"
+BASE_MARKER = "base_through_run"
 
 _ARRIVAL = ("run_id", "page", "pos")
 SEEN_DDL = "id STRING, run_id BIGINT"
@@ -122,14 +129,14 @@ class SalesStream:
         latest earlier run (which may itself be in this batch).
         """
         ids = arrivals.select("id").distinct()
-        history = self.store.read_units(ARRIVALS, _arrivals_ddl()).join(ids, "id", "left_semi")
+        history = self._arrivals().join(ids, "id", "left_semi")
         w = Window.partitionBy("id").orderBy("run_id")
         links = history.select(
             "id",
             "run_id",
             F.lag(F.struct(*_ARRIVAL)).over(w).alias("_prev"),
         ).where(F.col("run_id") >= F.lit(run0))
-        lines = self.store.read_units(ARRIVAL_LINES, _lines_ddl(self.spark))
+        lines = self._arrival_lines()
         lines = lines.select("order_id", "register_id", "product_id", "sale_date", "quantity", *_ARRIVAL)
         added = lines.where(F.col("run_id") >= F.lit(run0)).withColumn("_sign", F.lit(1))
         replaced = (
@@ -160,10 +167,57 @@ class SalesStream:
         ).select("outlet_id", "product_id", "hour", "quantity", "lines", "counted", "run_id")
 
     # ---- views ---------------------------------------------------------------------
+    def _through_run(self) -> int | None:
+        """The last run folded into the base tables, None before any compaction."""
+        if not self.store.exists(BASE_MARKER):
+            return None
+        return self.store.read(BASE_MARKER).select(F.max("through_run")).first()[0]
+
+    @staticmethod
+    def _base(through: int, table: str) -> str:
+        return f"base/{through}/{table}"
+
+    def _since_base(self, table: str, ddl: str) -> DataFrame:
+        """Rows of a run-partitioned table after the base, plus the base's rows."""
+        if path_exists(self.spark, self.store.path(table)):
+            rows = self.store.read_units(table, ddl)
+        else:
+            rows = self.spark.createDataFrame([], ddl)
+        through = self._through_run()
+        if through is None:
+            return rows
+        newer = rows.where(F.col("run_id") > F.lit(through))
+        base = self.store.read(self._base(through, table), ddl)
+        return base.select(*newer.columns).unionByName(newer)
+
     def _arrivals(self) -> DataFrame:
-        if not path_exists(self.spark, self.store.path(ARRIVALS)):
-            return self.spark.createDataFrame([], _arrivals_ddl())
-        return self.store.read_units(ARRIVALS, _arrivals_ddl())
+        return self._since_base(ARRIVALS, _arrivals_ddl())
+
+    def _arrival_lines(self) -> DataFrame:
+        return self._since_base(ARRIVAL_LINES, _lines_ddl(self.spark))
+
+    def compact(self) -> None:
+        """Fold every applied run into a new set of base tables.
+
+        The base tables are named by the last run they include and the
+        marker naming that run is written last, so a reader sees either the
+        previous base set or the new one, never a mix.
+        """
+        through = self._arrivals().select(F.max("run_id")).first()[0]
+        if through is None:
+            return
+        winners = self.winners()
+        keys = winners.select(F.col("id").alias("order_id"), *_ARRIVAL)
+        self.store.replace(self._base(through, ARRIVALS), winners)
+        if "lines" in self.outputs:
+            lines = self._arrival_lines().join(keys, ["order_id", *_ARRIVAL], "left_semi")
+            self.store.replace(self._base(through, ARRIVAL_LINES), lines)
+        if "hourly" in self.outputs:
+            hourly = self._hourly_rows().withColumn("run_id", F.lit(through).cast("bigint"))
+            self.store.replace(self._base(through, HOURLY), hourly)
+        self.store.replace(
+            BASE_MARKER, self.spark.range(1).select(F.lit(through).cast("bigint").alias("through_run"))
+        )
 
     def winners(self) -> DataFrame:
         """The raw sales table: each id's last arrival over all runs applied."""
@@ -184,14 +238,27 @@ class SalesStream:
         current = self._arrivals().groupBy("id").agg(F.max(F.struct(*_ARRIVAL)).alias("_w")).select(
             F.col("id").alias("order_id"), *[F.col("_w")[c].alias(c) for c in _ARRIVAL]
         )
-        lines = self.store.read_units(ARRIVAL_LINES, _lines_ddl(self.spark))
+        lines = self._arrival_lines()
         return lines.join(current, ["order_id", *_ARRIVAL], "left_semi").drop(*_ARRIVAL)
 
+    def _hourly_rows(self) -> DataFrame:
+        """Contributions summed per outlet, product and hour (base plus newer runs)."""
+        c = self._since_base(HOURLY, HOURLY_DDL)
+        return c.groupBy("outlet_id", "product_id", "hour").agg(
+            F.sum("quantity").cast("decimal(38,12)").alias("quantity"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("counted").cast("bigint").alias("counted"),
+        )
+
     def hourly_sales(self) -> DataFrame:
         """Units per outlet, product and hour of the current sale versions, as negative stock."""
-        c = self.store.read_units(HOURLY, HOURLY_DDL)
-        summed = c.groupBy("outlet_id", "product_id", "hour").agg(
-            F.sum("quantity").alias("_q"), F.sum("lines").alias("_n"), F.sum("counted").alias("_c")
+        summed = self._hourly_rows().select(
+            "outlet_id",
+            "product_id",
+            "hour",
+            F.col("quantity").alias("_q"),
+            F.col("lines").alias("_n"),
+            F.col("counted").alias("_c"),
         )
         return summed.where(F.col("_n") > 0).select(
             "outlet_id",

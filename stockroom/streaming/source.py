@@ -43,14 +43,9 @@ def drain(
     query.awaitTermination()
 
 
-def batch_runs(batch: DataFrame) -> DataFrame:
-    """The distinct runs of a micro-batch (a small frame of run ids)."""
-    return batch.select("run_id").distinct()
-
-
 def first_run(batch: DataFrame) -> int | None:
-    """The smallest run of a micro-batch; state of runs before it is final."""
-    return batch.select(F.min("run_id")).scalar()
+    """The smallest run of a micro-batch (None when empty); state of runs before it is final."""
+    return batch.select(F.min("run_id")).first()[0]
 
 
 def read_units_before(store: TableStore, table: str, ddl: str, run: int) -> DataFrame:

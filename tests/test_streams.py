@@ -30,7 +30,7 @@ def land(landed, runs, target):
     )
 
 
-def test_sales_stream_survives_restarts_and_replays(spark, data_root, tmp_path):
+def test_sales_stream_survives_restarts_replays_and_compaction(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     landed = read_landed(spark, folder, SALES)
     runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
@@ -38,14 +38,18 @@ def test_sales_stream_survives_restarts_and_replays(spark, data_root, tmp_path):
     stream = SalesStream(
         spark, str(tmp_path / "stream"), registers=batch_tables.registers, outputs=("hourly", "late")
     )
+    want_lines = batch_tables.sales_lines
     target = str(tmp_path / "landing")
-    for start in range(0, len(runs), 7):
+    for n, start in enumerate(range(0, len(runs), 7)):
         land(landed, runs[start : start + 7], target)
         stream.run(target)
+        if n in (1, 2):
+            stream.compact()
 
     want_raw = raw_load.as_documents(batch_tables.raw(SALES), SALES)
     assert rendered(stream.raw_documents()) == rendered(want_raw)
     assert rendered(stream.hourly_sales()) == rendered(batch_tables.hourly_sales)
+    assert rendered(stream.sales_lines()) == rendered(want_lines)
 
     # Replaying the last run's batch, as after a crash before its progress
     # was recorded, changes nothing.
