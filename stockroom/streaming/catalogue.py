@@ -5,10 +5,11 @@ arrival of each accepted id), turned into inventory rows stamped with the
 run's fetch time, and compared with the log as it stood before the run.
 The log is a run-partitioned table; the state a batch needs is, per
 product and outlet, the rows logged at that key's latest logged time by
-earlier runs.  Those rows are put in front of the batch's snapshots and
-the same change-log fold as the batch job runs over them, so several runs
-in one batch apply in run order.  The batch writes only its own runs'
-partitions, so replaying it after a crash rewrites the same rows.
+earlier runs, which each batch also stores as a table named by its last
+run.  Those rows are put in front of the batch's snapshots and the same
+change-log fold as the batch job runs over them, so several runs in one
+batch apply in run order.  The batch writes only its own runs' partitions
+and its own state, so replaying it after a crash rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql.window import Window
 
 from stockroom.plans import raw_load, warehouse
 from stockroom.schemas import PRODUCTS
-from stockroom.sources.store import TableStore
+from stockroom.sources.store import TableStore, list_dirs
 from stockroom.streaming.source import drain, first_run, read_units_before, run_stream
 
 LOG = "inventory_log"
+STATE = "latest_state"
 LOG_DDL = warehouse.INVENTORY_LOG_DDL + ", run_id BIGINT"
 LOG_COLUMNS = ["product_id", "outlet_id", "ats", "reorder_point", "restock_level", "asof_time"]
 
@@ -45,13 +47,37 @@ class InventoryLogStream:
         snapshots = warehouse.inventory_snapshot(
             first.withColumn("asof_time", F.col("fetched_at")), extra=("run_id",)
         )
-        before = read_units_before(self.store, LOG, LOG_DDL, run0)
-        keyed = before.where(F.col("outlet_id").isNotNull() & F.col("asof_time").isNotNull())
-        latest_t = F.max("asof_time").over(Window.partitionBy("product_id", "outlet_id"))
-        state = keyed.withColumn("_t", latest_t).where(F.col("asof_time") == F.col("_t")).drop("_t")
+        state = self._state_before(run0)
         cols = LOG_COLUMNS + ["run_id"]
         log = warehouse.inventory_change_log(state.select(cols).unionByName(snapshots.select(cols)))
-        self.store.write_unit(LOG, log.where(F.col("run_id") >= F.lit(run0)), "run_id")
+        added = log.where(F.col("run_id") >= F.lit(run0))
+        self.store.write_unit(LOG, added, "run_id")
+        through = batch.select(F.max("run_id")).first()[0]
+        logged = self.store.read_units(LOG, LOG_DDL).where(
+            (F.col("run_id") >= F.lit(run0)) & (F.col("run_id") <= F.lit(through))
+        )
+        latest = _latest(state.select(cols).unionByName(logged.select(cols)))
+        self.store.replace(f"{STATE}/{through}", latest)
+
+    def _state_before(self, run: int) -> DataFrame:
+        """Per product and outlet, the rows logged at its latest logged time before ``run``.
+
+        Each batch stores this state under the last run it applied; the
+        newest stored state before ``run`` is read, so a batch reads one
+        snapshot's worth of rows rather than the whole log.
+        """
+        runs = [int(d) for d in list_dirs(self.spark, self.store.path(STATE)) if d.isdigit()]
+        earlier = [r for r in runs if r < run and self.store.exists(f"{STATE}/{r}")]
+        if earlier:
+            return self.store.read(f"{STATE}/{max(earlier)}", LOG_DDL)
+        return _latest(read_units_before(self.store, LOG, LOG_DDL, run))
 
     def log(self) -> DataFrame:
         return self.store.read_units(LOG, LOG_DDL).select(*LOG_COLUMNS)
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    """Rows at each product and outlet's latest logged time; NULL outlets never match, so none."""
+    keyed = log.where(F.col("outlet_id").isNotNull() & F.col("asof_time").isNotNull())
+    latest_t = F.max("asof_time").over(Window.partitionBy("product_id", "outlet_id"))
+    return keyed.withColumn("_t", latest_t).where(F.col("asof_time") == F.col("_t")).drop("_t")
