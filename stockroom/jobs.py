@@ -60,34 +60,42 @@ def _load(spark, landing_dir, store_root, entity: Entity) -> DataFrame:
 
 
 def load_raw_sales(spark, landing_dir, store_root=None):
+    """Raw sales after upserting every landed run in arrival order: last arrival per id, as JSON documents."""
     return _load(spark, landing_dir, store_root, SALES)
 
 
 def load_raw_outlets(spark, landing_dir, store_root=None):
+    """Raw outlets after upserting every landed run: last arrival per id, as JSON documents."""
     return _load(spark, landing_dir, store_root, OUTLETS)
 
 
 def load_raw_registers(spark, landing_dir, store_root=None):
+    """Raw registers after upserting every landed run: last arrival per id, as JSON documents."""
     return _load(spark, landing_dir, store_root, REGISTERS)
 
 
 def load_raw_products(spark, landing_dir, store_root=None):
+    """Raw products replaced by the latest catalogue run: first arrival per id, stamped with its time."""
     return _load(spark, landing_dir, store_root, PRODUCTS)
 
 
 def load_raw_stock_movements(spark, landing_dir, store_root=None):
+    """Raw stock movements replaced by the latest run: first arrival per id, later copies rejected."""
     return _load(spark, landing_dir, store_root, STOCK_MOVEMENTS)
 
 
 def load_raw_customers(spark, landing_dir, store_root=None):
+    """Raw customers replaced by the latest run: first arrival per id, later copies rejected."""
     return _load(spark, landing_dir, store_root, CUSTOMERS)
 
 
 def load_raw_consignments(spark, landing_dir, store_root=None):
+    """Raw consignments replaced by the latest run: first arrival per id, later copies rejected."""
     return _load(spark, landing_dir, store_root, CONSIGNMENTS)
 
 
 def load_raw_suppliers(spark, landing_dir, store_root=None):
+    """Raw suppliers emptied, then upserted from the latest run: last arrival per id."""
     return _load(spark, landing_dir, store_root, SUPPLIERS)
 
 
@@ -127,42 +135,52 @@ def ingest_all_raw(spark, landing_dir, store_root=None):
 
 # ---- warehouse ----------------------------------------------------------------------
 def build_customers(spark, landing_dir, store_root=None):
+    """Customer dimension from the stored sales: greatest text per attribute, cleaned name and email."""
     return _refresh(spark, landing_dir, store_root, "customers").customers
 
 
 def build_sales_lines(spark, landing_dir, store_root=None):
+    """One row per sale line with header, first payment, channel, register remap and bulk units."""
     return _refresh(spark, landing_dir, store_root, "sales-lines").sales_lines
 
 
 def build_products(spark, landing_dir, store_root=None):
+    """Product dimension from the stored catalogue, inactive products included."""
     return _refresh(spark, landing_dir, store_root, "products").products
 
 
 def inventory_snapshot(spark, landing_dir, store_root=None):
+    """Stock on hand per product and outlet in the stored catalogue, stamped with its time."""
     return _refresh(spark, landing_dir, store_root, "inventory-snapshot").inventory_snapshot
 
 
 def build_stock_movement_lines(spark, landing_dir, store_root=None):
+    """One row per product line of the stored stock movements, sent and received counts kept."""
     return _refresh(spark, landing_dir, store_root, "movement-lines").movement_lines
 
 
 def build_suppliers(spark, landing_dir, store_root=None):
+    """Supplier dimension from the stored supplier records."""
     return _refresh(spark, landing_dir, store_root, "suppliers").suppliers
 
 
 def build_outlets(spark, landing_dir, store_root=None):
+    """Insert-only outlet dimension: each outlet as first seen, later edits never applied."""
     return _refresh(spark, landing_dir, store_root, "outlets").outlets
 
 
 def build_registers(spark, landing_dir, store_root=None):
+    """Insert-only register dimension: each register keeps the outlet it first had."""
     return _refresh(spark, landing_dir, store_root, "registers").registers
 
 
 def inventory_change_log(spark, landing_dir, store_root=None):
+    """The append-only inventory log after applying every catalogue run in order."""
     return _refresh(spark, landing_dir, store_root, "inventory-log").inventory_log.drop("run_id")
 
 
 def inventory_changes_latest(spark, landing_dir, store_root=None):
+    """The log rows that the newest catalogue run appends."""
     log = _refresh(spark, landing_dir, store_root, "inventory-latest").inventory_log
     top = log.select(F.max("run_id")).scalar()
     return log.where(F.col("run_id") == top).drop("run_id")
@@ -190,59 +208,72 @@ def warehouse_refresh(spark, landing_dir, store_root=None):
 
 # ---- stock --------------------------------------------------------------------------
 def hourly_sales(spark, landing_dir, store_root=None):
+    """Units sold per outlet, product and hour, as negative stock movements."""
     return _refresh(spark, landing_dir, store_root, "hourly-sales").hourly_sales
 
 
 def movement_history(spark, landing_dir, store_root=None):
+    """Every stock event (receipts, transfers out, counts, hourly sales) on one time axis; stored."""
     return _refresh(spark, landing_dir, store_root, "history").history
 
 
 def ledger_steps(spark, landing_dir, store_root=None):
+    """The stock history summed per outlet, product, status and time."""
     return _refresh(spark, landing_dir, store_root, "steps").ledger_steps
 
 
 def ats_ledger(spark, landing_dir, store_root=None):
+    """Available-to-sell stock per outlet and product over time, written where it changes; stored."""
     return _refresh(spark, landing_dir, store_root, "ledger").ledger
 
 
 def stock_on_hand_at(spark, landing_dir, store_root=None, t: datetime = STOCK_PROBE_TIME):
+    """Stock of every ledger key as of an instant (inclusive), 0 before its first row."""
     return _refresh(spark, landing_dir, store_root, "on-hand").stock_on_hand_at(t)
 
 
 def closing_stock_daily(spark, landing_dir, store_root=None):
+    """Closing stock of every ledger key on every day of the sales period."""
     r = _refresh(spark, landing_dir, store_root, "closing-stock")
     return stock.closing_stock_daily(r.ledger, PERIOD_FIRST_DAY, PERIOD_LAST_DAY)
 
 
 def negative_stock_events(spark, landing_dir, store_root=None):
+    """Moments a key's stock drops below zero, with the balance before."""
     return stock_reports.negative_stock_events(_refresh(spark, landing_dir, store_root, "negative").ledger)
 
 
 def stockout_periods(spark, landing_dir, store_root=None):
+    """Periods a key's stock is at or below zero, with their end and lowest balance."""
     return stock_reports.stockout_periods(_refresh(spark, landing_dir, store_root, "stockouts").ledger)
 
 
 def stocktake_variance(spark, landing_dir, store_root=None):
+    """Completed stocktake counts against the ledger balance just before them."""
     r = _refresh(spark, landing_dir, store_root, "stocktake-variance")
     return stock_reports.stocktake_variance(r.movement_lines, r.ledger)
 
 
 def days_of_cover(spark, landing_dir, store_root=None):
+    """Days current stock lasts at the trailing 28-day sales rate."""
     r = _refresh(spark, landing_dir, store_root, "days-of-cover")
     return stock_reports.days_of_cover(r.ledger, r.hourly_sales, COVER_AS_OF)
 
 
 def dead_stock(spark, landing_dir, store_root=None):
+    """Keys holding stock with no sale since the cut-off day."""
     r = _refresh(spark, landing_dir, store_root, "dead-stock")
     return stock_reports.dead_stock(r.ledger, r.hourly_sales, DEAD_STOCK_SINCE)
 
 
 def stock_turnover_monthly(spark, landing_dir, store_root=None):
+    """Monthly units sold over the time-weighted mean balance per key."""
     r = _refresh(spark, landing_dir, store_root, "turnover")
     return stock_reports.stock_turnover_monthly(r.ledger, r.hourly_sales, PERIOD_FIRST_DAY, 3)
 
 
 def ledger_exclusions(spark, landing_dir, store_root=None):
+    """Counts of stock events that never reach the ledger, by reason."""
     r = _refresh(spark, landing_dir, store_root, "exclusions")
     return stock_reports.ledger_exclusions(
         r.sales_lines, r.registers, r.history, r.movement_lines, r.ledger_steps
@@ -279,80 +310,98 @@ def _at_outlet(r: Refresh) -> DataFrame:
 
 
 def outlet_daily_sales(spark, landing_dir, store_root=None):
+    """Orders, lines, units and revenue per outlet, day and channel."""
     return sales_reports.outlet_daily_sales(_at_outlet(_refresh(spark, landing_dir, store_root, "outlet-daily")))
 
 
 def sales_channel_daily(spark, landing_dir, store_root=None):
+    """Orders, lines and revenue per day for bricks-and-mortar and online sales."""
     return sales_reports.sales_channel_daily(_refresh(spark, landing_dir, store_root, "channel-daily").sales_lines)
 
 
 def product_weekly_velocity(spark, landing_dir, store_root=None):
+    """Weekly units and orders per outlet and product."""
     return sales_reports.product_weekly_velocity(_at_outlet(_refresh(spark, landing_dir, store_root, "velocity")))
 
 
 def top_products_per_outlet(spark, landing_dir, store_root=None):
+    """The ten products with most units at each outlet."""
     return sales_reports.top_products_per_outlet(_at_outlet(_refresh(spark, landing_dir, store_root, "top-products")))
 
 
 def top_customers_by_spend(spark, landing_dir, store_root=None):
+    """The twenty customers with the greatest spend, walk-in sales left out."""
     return sales_reports.top_customers_by_spend(_refresh(spark, landing_dir, store_root, "top-customers").sales_lines)
 
 
 def customer_rfm(spark, landing_dir, store_root=None):
+    """Recency, frequency and spend of each known customer."""
     return sales_reports.customer_rfm(_refresh(spark, landing_dir, store_root, "rfm").sales_lines, REPORT_DATE)
 
 
 def basket_pair_counts(spark, landing_dir, store_root=None):
+    """Pairs of products bought together in at least three sales."""
     return sales_reports.basket_pair_counts(_refresh(spark, landing_dir, store_root, "basket-pairs").sales_lines)
 
 
 def customer_cohorts(spark, landing_dir, store_root=None):
+    """Customers of each first-purchase month active again in each later month."""
     return sales_reports.customer_cohorts(_refresh(spark, landing_dir, store_root, "cohorts").sales_lines)
 
 
 def returns_analysis(spark, landing_dir, store_root=None):
+    """Each return linked to the sale it refunds, with delay and units."""
     return sales_reports.returns_analysis(_refresh(spark, landing_dir, store_root, "returns").raw(SALES))
 
 
 def payment_mix_daily(spark, landing_dir, store_root=None):
+    """Payments per day and payment type, every tender of a split payment counted."""
     return sales_reports.payment_mix_daily(_refresh(spark, landing_dir, store_root, "payment-mix").raw(SALES))
 
 
 def register_takings_daily(spark, landing_dir, store_root=None):
+    """Takings per register, day and payment type, with the register's outlet."""
     r = _refresh(spark, landing_dir, store_root, "takings")
     return sales_reports.register_takings_daily(r.raw(SALES), r.registers)
 
 
 def sale_totals_check(spark, landing_dir, store_root=None):
+    """Stored sales whose header totals disagree with their lines or payments."""
     return sales_reports.sale_totals_check(_refresh(spark, landing_dir, store_root, "totals-check").raw(SALES))
 
 
 def customer_id_mismatch(spark, landing_dir, store_root=None):
+    """Stored sales whose customer id differs from the nested customer's id."""
     return sales_reports.customer_id_mismatch(_refresh(spark, landing_dir, store_root, "id-mismatch").raw(SALES))
 
 
 def orphan_sales(spark, landing_dir, store_root=None):
+    """Sales at unknown or missing registers, which the ledger drops."""
     r = _refresh(spark, landing_dir, store_root, "orphans")
     return sales_reports.orphan_sales(r.sales_lines, r.registers)
 
 
 def approx_distinct_customers_daily(spark, landing_dir, store_root=None):
+    """Distinct customers per outlet and day, estimated with HyperLogLog++ (1% relative error)."""
     return sales_reports.approx_distinct_customers_daily(
         _at_outlet(_refresh(spark, landing_dir, store_root, "approx-customers"))
     )
 
 
 def approx_basket_value_quantiles(spark, landing_dir, store_root=None):
+    """Median, 90th and 99th percentile order value per outlet from a quantile sketch."""
     return sales_reports.approx_basket_value_quantiles(
         _at_outlet(_refresh(spark, landing_dir, store_root, "basket-quantiles"))
     )
 
 
 def heavy_hitter_products_approx(spark, landing_dir, store_root=None):
+    """Products on at least 1% of all sale lines, with their line counts."""
     return sales_reports.heavy_hitter_products(_refresh(spark, landing_dir, store_root, "heavy-hitters").sales_lines)
 
 
 def sales_anomalies(spark, landing_dir, store_root=None):
+    """Outlet days whose revenue departs over three deviations from the trailing 28 days."""
     return sales_reports.sales_anomalies(_at_outlet(_refresh(spark, landing_dir, store_root, "anomalies")))
 
 
@@ -383,38 +432,46 @@ def customer_identity_clusters(spark, landing_dir, store_root=None):
 
 # ---- stock and catalogue analytics ---------------------------------------------------
 def transfer_discrepancies(spark, landing_dir, store_root=None):
+    """Received outlet transfers whose sent and received units differ."""
     return stock_reports.transfer_discrepancies(_refresh(spark, landing_dir, store_root, "transfers").movement_lines)
 
 
 def supplier_receipts_monthly(spark, landing_dir, store_root=None):
+    """Units and cost received from each supplier per month."""
     return stock_reports.supplier_receipts_monthly(_refresh(spark, landing_dir, store_root, "receipts").movement_lines)
 
 
 def supplier_lead_times(spark, landing_dir, store_root=None):
+    """Days from ordering to receipt of supplier deliveries, per supplier and month received."""
     r = _refresh(spark, landing_dir, store_root, "lead-times")
     return stock_reports.supplier_lead_times(r.raw(STOCK_MOVEMENTS))
 
 
 def consignment_performance(spark, landing_dir, store_root=None):
+    """Consignments per outlet, type and month ordered: received, on time, mean days to receive."""
     r = _refresh(spark, landing_dir, store_root, "consignments")
     return stock_reports.consignment_performance(r.raw(CONSIGNMENTS))
 
 
 def ledger_reconciliation(spark, landing_dir, store_root=None):
+    """Logged catalogue counts against the ledger balance just before them."""
     r = _refresh(spark, landing_dir, store_root, "reconciliation")
     return stock_reports.ledger_reconciliation(r.inventory_log, r.ledger)
 
 
 def reorder_alerts(spark, landing_dir, store_root=None):
+    """Catalogue stock at or below its reorder point, with the shortfall to the restock level."""
     return stock_reports.reorder_alerts(_refresh(spark, landing_dir, store_root, "reorder").inventory_snapshot)
 
 
 def unknown_supplier_products(spark, landing_dir, store_root=None):
+    """Products whose supplier name is missing or matches no supplier."""
     r = _refresh(spark, landing_dir, store_root, "unknown-suppliers")
     return stock_reports.unknown_supplier_products(r.products, r.suppliers)
 
 
 def product_price_history(spark, landing_dir, store_root=None):
+    """Price changes of each product between the catalogue runs where it is present."""
     landed = read_landed(spark, landing_dir, PRODUCTS)
     return landing_audit.product_price_history(
         warehouse.first_arrival_per_run(raw_load.valid_ids(landed))
@@ -422,6 +479,7 @@ def product_price_history(spark, landing_dir, store_root=None):
 
 
 def inventory_snapshot_diff(spark, landing_dir, store_root=None):
+    """Stock counts added, removed or changed between consecutive catalogue runs."""
     landed = read_landed(spark, landing_dir, PRODUCTS)
     return landing_audit.inventory_snapshot_diff(
         warehouse.first_arrival_per_run(raw_load.valid_ids(landed))
@@ -430,14 +488,17 @@ def inventory_snapshot_diff(spark, landing_dir, store_root=None):
 
 # ---- landing audits -----------------------------------------------------------------
 def landing_quality_report(spark, landing_dir, store_root=None):
+    """Per entity and run: rows, copies, bad ids, repeated ids and pages landed."""
     return landing_audit.landing_quality_report(_landed_all(spark, landing_dir))
 
 
 def page_counts(spark, landing_dir, store_root=None):
+    """Records, least and greatest position of every landed page."""
     return landing_audit.page_counts(_landed_all(spark, landing_dir))
 
 
 def limit_pages(spark, landing_dir, store_root=None):
+    """Landed rows on the first pages of each run, under the extractor's page caps."""
     parts = [
         landing_audit.limit_pages(t, df, ENTITIES[t].page_cap)
         for t, df in _landed_all(spark, landing_dir).items()
@@ -446,31 +507,38 @@ def limit_pages(spark, landing_dir, store_root=None):
 
 
 def lookback_extract(spark, landing_dir, store_root=None, rules: Rules = DEFAULT_RULES):
+    """Landed sales updated within the look-back window before their run."""
     return landing_audit.lookback_extract(read_landed(spark, landing_dir, SALES), rules.lookback_hours)
 
 
 def sale_status_transitions(spark, landing_dir, store_root=None):
+    """Every change of a sale's status between successive arrivals."""
     return landing_audit.sale_status_transitions(read_landed(spark, landing_dir, SALES))
 
 
 def sale_version_history(spark, landing_dir, store_root=None):
+    """Each version of every sale with the runs it was valid for."""
     return landing_audit.sale_version_history(read_landed(spark, landing_dir, SALES))
 
 
 def upsert_change_summary(spark, landing_dir, store_root=None):
+    """Per sales run, the ids the upsert inserts and the ids it updates."""
     return landing_audit.upsert_change_summary(read_landed(spark, landing_dir, SALES))
 
 
 def outlet_changes(spark, landing_dir, store_root=None):
+    """Outlet renames and address changes between runs."""
     return landing_audit.outlet_changes(read_landed(spark, landing_dir, OUTLETS))
 
 
 def register_moves(spark, landing_dir, store_root=None):
+    """Registers that moved outlet between runs, with the outlet the dimension keeps."""
     r = _refresh(spark, landing_dir, store_root, "register-moves")
     return landing_audit.register_moves(r.landed(REGISTERS), r.registers)
 
 
 def late_arrival_monitor_batch(spark, landing_dir, store_root=None):
+    """Per sales run: records, records dated over the look-back before it, first-seen ids."""
     return landing_audit.late_arrivals(read_landed(spark, landing_dir, SALES))
 
 
@@ -492,6 +560,7 @@ def write_pages(spark, landing_dir, store_root=None):
 
 
 def write_clustered_sales_lines(spark, landing_dir, store_root=None):
+    """The sales lines written clustered by product with a bloom filter on contact email."""
     r = _refresh(spark, landing_dir, store_root, "clustered-lines")
     path = pages.write_clustered(
         r.sales_lines, f"{r.store.root}/sales_lines_clustered", cluster_by="product_id", bloom="contact_email"
