@@ -117,9 +117,7 @@ def ingest_all_raw(spark, landing_dir, store_root=None):
     rows = []
     for table, entity in ENTITIES.items():
         landed = r.landed(entity)
-        name = f"raw/{table}"
-        previous = r.store.read(name) if r.store.exists(name) else None
-        written = r.store.replace(name, raw_load.load_raw(landed, entity, previous))
+        written = r.raw(entity)
         read = landed_rows(raw_load.loaded_rows(landed, entity).select("run_id", "page", "pos"))
         rejected = quarantine.where(F.col("entity") == table)
         rows.append(

@@ -70,15 +70,20 @@ class Refresh:
         return df
 
     def raw(self, entity: Entity) -> DataFrame:
-        """The entity's raw table, loaded once into the store."""
+        """The entity's raw table after loading the landed runs, written once per refresh.
+
+        Upserted entities merge the landed runs into the raw table the store
+        already holds (so a rerun, or a refresh after new runs, keeps every
+        id seen before); replaced entities are rebuilt from their latest run.
+        """
         cache = self.__dict__.setdefault("_raw", {})
         if entity.table not in cache:
             name = f"raw/{entity.table}"
-            if self.store.exists(name):
-                cache[entity.table] = self.store.read(name)
-            else:
-                built = raw_load.load_raw(self.landed(entity), entity)
-                cache[entity.table] = self.store.replace(name, built)
+            previous = None
+            if entity.load_mode == "upsert" and self.store.exists(name):
+                previous = self.store.read(name)
+            built = raw_load.load_raw(self.landed(entity), entity, previous)
+            cache[entity.table] = self.store.replace(name, built)
         return cache[entity.table]
 
     def rejected(self) -> DataFrame:

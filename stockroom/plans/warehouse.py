@@ -268,14 +268,16 @@ def inventory_change_log(snapshots: DataFrame) -> DataFrame:
     For a key with one element per snapshot this is "count differs from the
     previous snapshot's count", one window over the key.  A key with repeated
     elements in some snapshot keeps a set of counts as its state; those keys
-    are replayed with a fold over their snapshots.  Both run in one shuffle
-    on (product, outlet); the result keeps ``run_id``.
+    are replayed with a fold over their snapshots.  Both run after one
+    shuffle on (product, outlet); the result keeps ``run_id``.
     """
     base = snapshots.select(
         "product_id", "outlet_id", "ats", "reorder_point", "restock_level", "asof_time", "run_id"
     )
     no_outlet = base.where(F.col("outlet_id").isNull())
-    keyed = base.where(F.col("outlet_id").isNotNull())
+    # One hash partitioning on (product, outlet) serves every window and
+    # grouping below, which all cluster on those two columns and more.
+    keyed = base.where(F.col("outlet_id").isNotNull()).repartition("product_id", "outlet_id")
 
     per_run = Window.partitionBy("product_id", "outlet_id", "run_id")
     per_key = Window.partitionBy("product_id", "outlet_id")

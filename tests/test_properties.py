@@ -84,3 +84,29 @@ def test_ledger_ignores_partitioning_and_row_order(spark):
     rng.shuffle(rows)
     b = replay_ledger(ledger_steps(spark.createDataFrame(rows, ddl).repartition(7)))
     assert rendered(a) == rendered(b)
+
+
+def test_raw_ingest_rerun_is_idempotent(spark, data_root, tmp_path):
+    from stockroom import jobs
+    from stockroom.sources.store import TableStore
+
+    folder = os.path.join(data_root, "odd")
+    root = str(tmp_path / "store")
+    first = rendered(jobs.ingest_all_raw(spark, folder, root))
+    tables = {t: rendered(TableStore(spark, root).read(f"raw/{t}")) for t in ("raw_register_sales", "raw_products")}
+    assert rendered(jobs.ingest_all_raw(spark, folder, root)) == first
+    again = {t: rendered(TableStore(spark, root).read(f"raw/{t}")) for t in tables}
+    assert again == tables
+
+
+def test_refresh_after_new_runs_matches_a_fresh_build(spark, data_root, tmp_path):
+    from stockroom.plans.refresh import Refresh
+
+    folder = os.path.join(data_root, "odd")
+    root = str(tmp_path / "store")
+    early = Refresh(spark, folder, root, max_run=202604290530)
+    early.ledger.count()
+    later = Refresh(spark, folder, root)
+    fresh = Refresh(spark, folder, str(tmp_path / "fresh"))
+    assert rendered(later.ledger) == rendered(fresh.ledger)
+    assert rendered(later.registers) == rendered(fresh.registers)
