@@ -142,3 +142,26 @@ def test_long_chain_needs_few_rounds(spark):
         nodes, spark.createDataFrame(edges, "node STRING, key STRING"), max_rounds=40
     ).collect()
     assert {r.component for r in got} == {"n0000"} and len(got) == n
+
+
+def test_clustered_lines_carry_a_bloom_filter(spark, data_root, tmp_path):
+    import glob
+
+    from stockroom.plans.refresh import Refresh
+    from stockroom.sources import pages
+
+    r = Refresh(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "store"))
+    path = pages.write_clustered(r.sales_lines, str(tmp_path / "lines"), "product_id", "contact_email")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for f in glob.glob(path + "/*.parquet"):
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(f), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            for block in reader.getFooter().getBlocks():
+                cols = {c.getPath().toDotString(): c for c in block.getColumns()}
+                assert cols["contact_email"].getBloomFilterOffset() >= 0
+        finally:
+            reader.close()
+    back = spark.read.parquet(path)
+    assert back.count() == r.sales_lines.count()
