@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.components import connected_components
@@ -179,9 +179,9 @@ def inventory_change_log(spark, landing_dir, store_root=None):
 
 def inventory_changes_latest(spark, landing_dir, store_root=None):
     """The log rows that the newest catalogue run appends."""
-    log = _refresh(spark, landing_dir, store_root, "inventory-latest").inventory_log
-    top = log.select(F.max("run_id")).scalar()
-    return log.where(F.col("run_id") == top).drop("run_id")
+    r = _refresh(spark, landing_dir, store_root, "inventory-latest")
+    newest = r.landed(PRODUCTS).select(F.max("run_id")).scalar()
+    return r.inventory_log.where(F.col("run_id") == newest).drop("run_id")
 
 
 def warehouse_refresh(spark, landing_dir, store_root=None):

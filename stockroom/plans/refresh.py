@@ -135,20 +135,19 @@ class Refresh:
             warehouse.REGISTERS_DDL,
         )
 
-    @cached_property
-    def snapshots(self) -> DataFrame:
-        """Inventory rows of every catalogue run, each run reduced as the raw load does."""
-        landed = self.landed(PRODUCTS)
-        valid = raw_load.valid_ids(landed)
-        first = warehouse.first_arrival_per_run(valid)
-        stamped = first.withColumn("asof_time", F.col("fetched_at"))
-        return warehouse.inventory_snapshot(stamped, extra=("run_id",))
-
     @cached_property
     def inventory_log(self) -> DataFrame:
-        """The inventory change log over every catalogue run, stored."""
-        log = warehouse.inventory_change_log(self.snapshots)
-        return self.store.replace("inventory_log", log)
+        """The persistent inventory change log, with the catalogue runs not yet applied appended.
+
+        Only runs after the last one the store's log holds are compared and
+        appended (the stream job's batch step, applied to the landed runs),
+        so the log grows by the changes of the new snapshots.
+        """
+        from stockroom.streaming.catalogue import InventoryLogStream
+
+        log = InventoryLogStream(self.spark, self.store.path("inventory"))
+        log.apply_new_runs(self.landed(PRODUCTS))
+        return log.table()
 
     # ---- stock ------------------------------------------------------------------
     @cached_property

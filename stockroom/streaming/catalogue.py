@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from stockroom.plans import raw_load, warehouse
 from stockroom.schemas import PRODUCTS
-from stockroom.sources.store import TableStore, list_dirs
+from stockroom.sources.store import TableStore, list_dirs, path_exists
 from stockroom.streaming.source import drain, first_run, read_units_before, run_stream
 
 LOG = "inventory_log"
@@ -72,8 +72,26 @@ class InventoryLogStream:
             return self.store.read(f"{STATE}/{max(earlier)}", LOG_DDL)
         return _latest(read_units_before(self.store, LOG, LOG_DDL, run))
 
+    def apply_new_runs(self, landed: DataFrame) -> None:
+        """Append the log rows of the landed catalogue runs after the last run the log holds."""
+        done = self.last_run()
+        pending = landed if done is None else landed.where(F.col("run_id") > F.lit(done))
+        self.handle(pending, 0)
+
+    def last_run(self) -> int | None:
+        """The greatest run applied so far (None for an empty store)."""
+        runs = [int(d) for d in list_dirs(self.spark, self.store.path(STATE)) if d.isdigit()]
+        runs = [r for r in runs if self.store.exists(f"{STATE}/{r}")]
+        return max(runs) if runs else None
+
+    def table(self) -> DataFrame:
+        """The log with the run that appended each row."""
+        if not path_exists(self.spark, self.store.path(LOG)):
+            return self.spark.createDataFrame([], LOG_DDL)
+        return self.store.read_units(LOG, LOG_DDL)
+
     def log(self) -> DataFrame:
-        return self.store.read_units(LOG, LOG_DDL).select(*LOG_COLUMNS)
+        return self.table().select(*LOG_COLUMNS)
 
 
 def _latest(log: DataFrame) -> DataFrame:
