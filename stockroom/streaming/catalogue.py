@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from stockroom.plans import raw_load, warehouse
 from stockroom.schemas import PRODUCTS
 from stockroom.sources.store import TableStore, list_dirs, path_exists
-from stockroom.streaming.source import drain, first_run, read_units_before, run_stream
+from stockroom.streaming.source import drain, read_units_before, run_stream
 
 LOG = "inventory_log"
 STATE = "latest_state"
@@ -40,7 +40,7 @@ class InventoryLogStream:
         drain(run_stream(self.spark, runs_dir, PRODUCTS), self.handle, self.store.path("_progress"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        run0 = first_run(batch)
+        run0, through = batch.agg(F.min("run_id"), F.max("run_id")).first()
         if run0 is None:
             return
         first = warehouse.first_arrival_per_run(raw_load.valid_ids(batch))
@@ -52,7 +52,6 @@ class InventoryLogStream:
         log = warehouse.inventory_change_log(state.select(cols).unionByName(snapshots.select(cols)))
         added = log.where(F.col("run_id") >= F.lit(run0))
         self.store.write_unit(LOG, added, "run_id")
-        through = batch.select(F.max("run_id")).first()[0]
         logged = self.store.read_units(LOG, LOG_DDL).where(
             (F.col("run_id") >= F.lit(run0)) & (F.col("run_id") <= F.lit(through))
         )
