@@ -12,7 +12,7 @@ sales_stored AS (
 
 -- Stored products: first arrival per accepted id in the latest run, stamped.
 products_stored AS (
-  SELECT *, fetched_at AS asof_time FROM raw_products
+  SELECT *, fetched_at AT TIME ZONE 'UTC' AS asof_time FROM raw_products
   WHERE run_id = (SELECT max(run_id) FROM raw_products) AND id IS NOT NULL AND length(id) <= 100
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY page, pos) = 1
 ),
@@ -132,7 +132,7 @@ inventory_snapshot AS (
 -- Every catalogue run reduced like the stored catalogue, as inventory rows.
 snapshot_rows AS (
   SELECT i.run_id, i.id AS product_id, i.e.outlet_id, try_cast(i.e.count AS DECIMAL(18,5)) AS ats,
-         i.e.reorder_point, i.e.restock_level, i.fetched_at AS asof_time
+         i.e.reorder_point, i.e.restock_level, i.fetched_at AT TIME ZONE 'UTC' AS asof_time
   FROM (
     SELECT x.*, unnest(x.inventory) AS e FROM (
       SELECT * FROM raw_products WHERE id IS NOT NULL AND length(id) <= 100

@@ -1,4 +1,4 @@
 -- Rows updated within 120 hours before their run.
 SELECT run_id, page, pos, id, try_cast(updated_at AS TIMESTAMP) AS updated_at
 FROM (SELECT DISTINCT ON (run_id, page, pos) * FROM raw_register_sales)
-WHERE try_cast(updated_at AS TIMESTAMP) >= CAST(fetched_at AS TIMESTAMP) - INTERVAL 120 HOUR
+WHERE try_cast(updated_at AS TIMESTAMP) >= (fetched_at AT TIME ZONE 'UTC') - INTERVAL 120 HOUR

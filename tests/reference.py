@@ -8,6 +8,7 @@ documents (the ``data`` column of raw tables) by their parsed content.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -40,7 +41,7 @@ def _norm(value, column: str):
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` with every landed table of ``sf_dir`` as a view."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get('REFERENCE_TZ', 'UTC')}'")
     for table in ENTITIES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
     cur = con.execute(sql)
