@@ -457,6 +457,12 @@ def ledger_reconciliation(spark, landing_dir, store_root=None):
     return stock_reports.ledger_reconciliation(r.inventory_log, r.ledger)
 
 
+def ledger_rounding_audit(spark, landing_dir, store_root=None):
+    """Per outlet and product, the final ledger balance against the exact unrounded sum since the last reset."""
+    r = _refresh(spark, landing_dir, store_root, "rounding-audit")
+    return stock_reports.ledger_rounding_audit(r.ledger_steps, r.ledger)
+
+
 def reorder_alerts(spark, landing_dir, store_root=None):
     """Catalogue stock at or below its reorder point, with the shortfall to the restock level."""
     return stock_reports.reorder_alerts(_refresh(spark, landing_dir, store_root, "reorder").inventory_snapshot)

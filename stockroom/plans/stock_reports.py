@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from stockroom.functions.values import AMOUNT, UNITS, amount
 from stockroom.plans.stock import balance_asof, keyed_rows, stock_on_hand_at
-from stockroom.rules import OUTLET_TRANSFER, RECEIVED, STOCKTAKE_COMPLETE
+from stockroom.rules import OUTLET_TRANSFER, RECEIVED, RESET_STATUSES, STOCKTAKE_COMPLETE
 
 _KEY = ["outlet_id", "product_id"]
 
@@ -309,6 +309,59 @@ def ledger_reconciliation(inventory_log: DataFrame, ledger: DataFrame) -> DataFr
     )
 
 
+def ledger_rounding_audit(steps: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How far per-step rounding moves each key's final balance from the exact sum.
+
+    The ledger rounds its balance to a whole number after every step, so
+    fractional units (half-unit sales above all) can move it away from the
+    exact running sum.  For each (outlet, product) with a time, over the
+    steps since the last reset with units (or all steps if there is none):
+    ``fractional_steps`` counts steps whose units are not whole,
+    ``half_steps`` those ending in exactly .5, ``exact_balance`` is the
+    reset's units plus the later units unrounded, ``ledger_balance`` the
+    key's last ledger balance and ``rounding_drift`` their difference.
+    Keys whose steps all lack units have NULL balances.
+
+    The steps come hash-partitioned on (outlet, product); the segment
+    windows and the grouping run on that partitioning, and the ledger's
+    last balance is grouped on the same key, so the join adds no exchange.
+    """
+    u = F.col("units")
+    anchored = steps.where(
+        F.col("outlet_id").isNotNull() & F.col("product_id").isNotNull() & F.col("received_at").isNotNull()
+    )
+    is_reset = F.col("status").isin(*RESET_STATUSES) & u.isNotNull()
+    ordered = Window.partitionBy(*_KEY).orderBy(
+        F.col("received_at").asc_nulls_last(), F.col("status").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = anchored.withColumn("_seg", F.sum(is_reset.cast("int")).over(ordered)).withColumn(
+        "_last_seg", F.max("_seg").over(Window.partitionBy(*_KEY))
+    )
+    frac = u - F.floor(u)
+    audited = (
+        seg.where(F.col("_seg") == F.col("_last_seg"))
+        .groupBy(*_KEY)
+        .agg(
+            F.count(F.when(u.isNotNull() & (frac != 0), True)).alias("fractional_steps"),
+            F.count(F.when(u.isNotNull() & (frac == F.lit(0.5)), True)).alias("half_steps"),
+            F.sum("units").cast(UNITS).alias("exact_balance"),
+        )
+    )
+    last = (
+        timed_rows(ledger)
+        .groupBy(*_KEY)
+        .agg(F.max_by("ats", "asof_time").alias("ledger_balance"))
+    )
+    return audited.join(last, _KEY, "left").select(
+        *_KEY,
+        "fractional_steps",
+        "half_steps",
+        "exact_balance",
+        "ledger_balance",
+        (F.col("ledger_balance") - F.col("exact_balance")).cast(UNITS).alias("rounding_drift"),
+    )
+
+
 def consignment_performance(raw_consignments: DataFrame) -> DataFrame:
     """Delivery performance of consignments per receiving outlet, type and month ordered.
 

@@ -10,6 +10,7 @@ import pytest
 
 from stockroom.operators.ledger import replay_ledger
 from stockroom.plans.stock import stock_on_hand_at
+from stockroom.plans.stock_reports import ledger_rounding_audit
 
 T0 = datetime(2026, 3, 1)
 STATUS = {"R": "RECEIVED", "S": "SALE", "T": "STOCKTAKE_COMPLETE", "A": "ATS"}
@@ -131,3 +132,40 @@ def test_matches_sequential_fold(spark, max_window_halves):
     out = replay_ledger(df, max_window_halves).collect()
     got = sorted(((r.outlet_id, r.ats, r.asof_time) for r in out), key=key)
     assert got == sorted(expected, key=key)
+
+
+def test_rounding_audit_matches_plain_sums(spark):
+    rng = random.Random(11)
+    all_rows, expected = [], {}
+    for key in range(40):
+        events = {}
+        for _ in range(rng.randint(1, 25)):
+            status = rng.choice(["RECEIVED", "SALE", "STOCKTAKE_COMPLETE", "ATS"])
+            t = rng.randint(0, 20)
+            units = None if rng.random() < 0.1 else Decimal(rng.choice([-1.5, -0.5, 0.5, 2.5, -3, 4, 0.25, -0.75]))
+            events[(status, t)] = units
+        ev = sorted(((s, u, t) for (s, t), u in events.items()), key=lambda e: (e[2], e[0]))
+        for s, u, t in ev:
+            all_rows.append((f"o{key}", s, "p", at(t), u))
+        last_reset = max(
+            (i for i, (s, u, _) in enumerate(ev) if s in ("ATS", "STOCKTAKE_COMPLETE") and u is not None),
+            default=0,
+        )
+        tail = [u for _, u, _ in ev[last_reset:] if u is not None]
+        exact = sum(tail) if tail else None
+        final = fold(ev)[-1][0]
+        expected[f"o{key}"] = (
+            sum(1 for u in tail if u != u.to_integral_value(rounding="ROUND_FLOOR")),
+            sum(1 for u in tail if u - u.to_integral_value(rounding="ROUND_FLOOR") == Decimal("0.5")),
+            exact,
+            final,
+            None if exact is None or final is None else final - exact,
+        )
+    # Steps without an outlet or a time stay out of the audit.
+    all_rows += [(None, "SALE", "p", at(1), Decimal("0.5")), ("o0", "SALE", "p", None, Decimal("0.5"))]
+    steps = spark.createDataFrame(all_rows, STEP_DDL)
+    got = {
+        r.outlet_id: (r.fractional_steps, r.half_steps, r.exact_balance, r.ledger_balance, r.rounding_drift)
+        for r in ledger_rounding_audit(steps, replay_ledger(steps)).collect()
+    }
+    assert got == expected
