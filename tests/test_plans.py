@@ -67,3 +67,19 @@ def test_replay_shuffles_once_per_branch(refresh):
     assert len(exchanges) <= 3
     assert all("outlet_id" in e and "product_id" in e for e in exchanges)
     assert "Exchange" not in p.split("Union")[0]
+
+
+def test_rounding_audit_joins_without_a_new_exchange(refresh):
+    spark = refresh.spark
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(stock_reports.ledger_rounding_audit(refresh.ledger_steps, refresh.ledger))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)
+    # One exchange for the steps (segments and grouping share it) and one for
+    # the ledger's last balance; the join reads both partitionings as they are.
+    assert len(exchanges) == 2
+    assert all("outlet_id" in e and "product_id" in e for e in exchanges)
+    assert "SortMergeJoin" in p
