@@ -445,6 +445,12 @@ def supplier_lead_times(spark, landing_dir, store_root=None):
     return stock_reports.supplier_lead_times(r.raw(STOCK_MOVEMENTS))
 
 
+def supplier_fill_rate(spark, landing_dir, store_root=None):
+    """Units received against units expected on supplier deliveries, per supplier and month received."""
+    r = _refresh(spark, landing_dir, store_root, "fill-rate")
+    return stock_reports.supplier_fill_rate(r.movement_lines)
+
+
 def consignment_performance(spark, landing_dir, store_root=None):
     """Consignments per outlet, type and month ordered: received, on time, mean days to receive."""
     r = _refresh(spark, landing_dir, store_root, "consignments")

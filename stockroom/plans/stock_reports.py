@@ -284,6 +284,32 @@ def supplier_lead_times(raw_movements: DataFrame) -> DataFrame:
     )
 
 
+def supplier_fill_rate(movement_lines: DataFrame) -> DataFrame:
+    """Units received against units expected on supplier deliveries, per supplier and month received.
+
+    Over the product lines of supplier movements with status ``RECEIVED``
+    and a receipt time, grouped by supplier (NULL forms a group) and the
+    UTC month of receipt: lines, units expected (``count``) and received,
+    lines received short of their count, and the fill rate (received over
+    expected units; NULL when nothing was expected).  A grouped sum with
+    map-side combine, so it shuffles only the partial sums.
+    """
+    lines = movement_lines.where(
+        (F.col("type") == "SUPPLIER") & (F.col("status") == RECEIVED) & F.col("received_at").isNotNull()
+    )
+    grouped = lines.groupBy("supplier_id", F.trunc(F.to_date("received_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("count").alias("units_expected"),
+        F.sum("received").alias("units_received"),
+        F.count(F.when(F.col("received") < F.col("count"), 1)).alias("short_lines"),
+    )
+    expected = F.col("units_expected")
+    return grouped.withColumn(
+        "fill_rate",
+        F.when(expected != 0, F.col("units_received").cast("double") / expected.cast("double")),
+    )
+
+
 def ledger_reconciliation(inventory_log: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each logged catalogue count against the ledger balance just before it.
 
