@@ -20,20 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``node`` (non-NULL, unique); ``edges`` has ``node`` and
     ``key``: nodes sharing a key are linked.  Returns ``node, component``.
-    The round limit is a guard against non-termination only; reaching it is
-    an error, never a truncated answer.
+    Labels only ever fall, so the rounds end once none of them changes.
     """
     edges = edges.select("node", "key").where(F.col("key").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         offered = edges.join(key_label, "key").groupBy("node").agg(
             F.min("klabel").alias("offer")
@@ -53,4 +50,3 @@ def connected_components(
         labels = jumped.drop("_changed")
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
