@@ -9,18 +9,65 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.bpe import Tokenizer
 from stockroom.llm.common import bound_batches, table
+from stockroom.llm.decontamination import contamination, words
 from stockroom.llm.near_duplicates import near_duplicate_groups
+from stockroom.llm.secrets import SecretScanner
+from stockroom.llm.toxicity import fit_toxicity
 
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a third of all, by checksum of the id."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1
+
+
+def spans_text(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    return F.array_join(F.transform(spans, one), ",")
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of the known formats, and all spans."""
+    bound_batches(spark)
+    scanner = SecretScanner(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = table(spark, folder, "documents").select(
+        "doc_id", scanner.find(F.col("text")).alias("found")
+    )
+    spans = F.col("found")
+    return found.select(
+        "doc_id",
+        count_kind(spans, "assign").alias("n_assign"),
+        count_kind(spans, "access").alias("n_access"),
+        count_kind(spans, "hex").alias("n_hex"),
+        F.sha2(spans_text(F.filter(spans, lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        spans_text(spans).alias("spans"),
+    )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from labels that aren't held out."""
+    bound_batches(spark)
+    documents = table(spark, folder, "documents")
+    model = fit_toxicity(documents, table(spark, folder, "labels").where(~held_out()))
+    scored = documents.select(
+        "doc_id", held_out().alias("held_out"), model.scores(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the tokens and of the decoded text, per document."""
     bound_batches(spark)
@@ -45,3 +92,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("group").alias("component_id"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and benchmark items that each document shares in windows of ten words."""
+    documents = table(spark, folder, "documents")
+    found = contamination(documents, table(spark, folder, "benchmark"), width=10)
+    sizes = documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    return sizes.join(found.withColumnRenamed("doc", "doc_id"), "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
