@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.session import new_store_root
 
@@ -23,6 +24,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_blocks(terms: DataFrame, column: str, limit: int = 32 << 20) -> list[DataFrame]:
+    """A stored table of distinct texts in blocks that are safe to broadcast.
+
+    The table is measured first.  Up to ``limit`` bytes it is one block; a
+    larger one is dealt by hash into as many blocks as it needs, each for a
+    pass of its own over the other side.
+    """
+    total = terms.agg(F.sum(F.octet_length(column) + 64)).first()[0] or 0
+    n = total // limit + 1
+    dealt = F.pmod(F.xxhash64(column), F.lit(n))
+    return [F.broadcast(terms.where(dealt == k) if n > 1 else terms) for k in range(n)]
+
+
 def bound_batches(spark: SparkSession, rows: int = 256) -> None:
     """Hand Python workers at most ``rows`` whole texts at a time."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

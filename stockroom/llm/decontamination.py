@@ -13,10 +13,12 @@ compared inside Spark's own execution.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import stored
+from stockroom.llm.common import broadcast_blocks, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Whatever is ASCII but neither a digit nor a letter separates words.
@@ -46,19 +48,21 @@ def item_windows(items: DataFrame, id: str, text: str, width: int) -> DataFrame:
     )
 
 
+def term_counts(terms: DataFrame, documents: DataFrame) -> DataFrame:
+    """How often each of the terms (column ``term``) occurs in ``words``: ``term, n``."""
+    exploded = documents.select(F.explode("words").alias("term"))
+    blocks = broadcast_blocks(stored(terms.distinct(), "terms"), "term")
+    found = reduce(DataFrame.union, [exploded.join(block, "term") for block in blocks])
+    return found.groupBy("term").agg(F.count("*").alias("n"))
+
+
 def anchored(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """Windows with their rarest word in the documents (``anchor``) and its ``offset``.
 
     Windows with a word that no document has are left out: they occur nowhere.
     ``documents`` has a column ``words``.
     """
-    terms = windows.select(F.explode("phrase").alias("term")).distinct()
-    counts = (
-        documents.select(F.explode("words").alias("term"))
-        .join(terms, "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = term_counts(windows.select(F.explode("phrase").alias("term")), documents)
     places = windows.select("phrase", "items", F.posexplode("phrase").alias("offset", "term"))
     rarest = (
         places.join(counts, "term", "left")
@@ -78,19 +82,17 @@ def positional_index(documents: DataFrame, terms: DataFrame, reach: int) -> Data
 
     ``around`` holds up to ``reach`` words before the term, the term itself at
     ``place`` (from 0), and up to ``reach`` words after it.  ``documents`` has
-    the columns ``doc`` and ``words``; ``terms`` has distinct ``term``.
+    the columns ``doc`` and ``words``; ``terms`` has the column ``term``.
     """
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    return (
-        documents.select("doc", "words", F.posexplode("words").alias("position", "term"))
-        .join(terms, "term")
-        .select(
-            "doc",
-            "term",
-            "position",
-            (F.col("position") - first).alias("place"),
-            F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around"),
-        )
+    exploded = documents.select("doc", "words", F.posexplode("words").alias("position", "term"))
+    blocks = broadcast_blocks(stored(terms.distinct(), "anchors"), "term")
+    return reduce(DataFrame.union, [exploded.join(block, "term") for block in blocks]).select(
+        "doc",
+        "term",
+        "position",
+        (F.col("position") - first).alias("place"),
+        F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around"),
     )
 
 
@@ -111,7 +113,7 @@ def phrase_matches(
     own = documents.select(F.col(id).alias("doc"), words(F.col(text)).alias("words"))
     windows = item_windows(items, item_id, item_text, width)
     windows = stored(anchored(windows, own), "item-windows")
-    terms = windows.select(F.col("anchor").alias("term")).distinct()
+    terms = windows.select(F.col("anchor").alias("term"))
     index = stored(positional_index(own, terms, width - 1), "postings")
     begin = F.col("place") - F.col("offset")
     return (
@@ -141,20 +143,16 @@ def proximity_matches(
         F.col(item_id).cast("string").alias("item"),
         F.explode(F.array_distinct(words(F.col(item_text)))).alias("term"),
     ).distinct()
-    counts = (
-        own.select(F.explode("words").alias("term"))
-        .join(terms.select("term").distinct(), "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = term_counts(terms.select("term"), own)
     order = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "term")
     chosen = terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(order))
     chosen = chosen.where(F.col("rank") <= rarest).select("item", "term")
     chosen = chosen.withColumn("wanted", F.count("*").over(Window.partitionBy("item")))
     postings = (
-        own.select("doc", F.posexplode("words").alias("position", "term"))
-        .join(chosen, "term")
+        positional_index(own, chosen.select("term"), 0)
+        .select("doc", "term", "position")
         .distinct()
+        .join(chosen, "term")
     )
     ahead = Window.partitionBy("doc", "item").orderBy("position").rangeBetween(0, within - 1)
     return (

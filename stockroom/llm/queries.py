@@ -16,8 +16,18 @@ from stockroom.llm.bpe import Tokenizer
 from stockroom.llm.common import bound_batches, table
 from stockroom.llm.decontamination import contamination, words
 from stockroom.llm.near_duplicates import near_duplicate_groups
+from stockroom.llm.neighbours import nearest
 from stockroom.llm.secrets import SecretScanner
 from stockroom.llm.toxicity import fit_toxicity
+from stockroom.llm.url_rules import judge_urls
+
+
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -109,3 +119,16 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
