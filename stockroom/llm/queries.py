@@ -17,6 +17,8 @@ from stockroom.llm.common import bound_batches, table
 from stockroom.llm.decontamination import contamination, words
 from stockroom.llm.near_duplicates import near_duplicate_groups
 from stockroom.llm.neighbours import nearest
+from stockroom.llm.personal_data import find_personal_data
+from stockroom.llm.quality import fit_quality
 from stockroom.llm.secrets import SecretScanner
 from stockroom.llm.toxicity import fit_toxicity
 from stockroom.llm.url_rules import judge_urls
@@ -132,3 +134,29 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from labels that aren't held out."""
+    bound_batches(spark)
+    documents = table(spark, folder, "documents")
+    model = fit_quality(documents, table(spark, folder, "labels").where(~held_out()))
+    scored = documents.select(
+        "doc_id", held_out().alias("held_out"), model.scores(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts of the known formats, and all spans."""
+    bound_batches(spark)
+    spans = F.col("spans")
+    return find_personal_data(table(spark, folder, "documents")).select(
+        "doc_id",
+        count_kind(spans, "email").alias("n_email"),
+        count_kind(spans, "ip").alias("n_ip"),
+        count_kind(spans, "card").alias("n_card"),
+        count_kind(spans, "phone").alias("n_phone"),
+        F.sha2(spans_text(F.filter(spans, lambda s: s["kind"] != "context")), 256).alias("base_sha256"),
+        spans_text(spans).alias("spans"),
+    )
