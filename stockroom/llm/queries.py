@@ -19,6 +19,7 @@ from stockroom.llm.near_duplicates import near_duplicate_groups
 from stockroom.llm.neighbours import nearest
 from stockroom.llm.personal_data import find_personal_data
 from stockroom.llm.quality import fit_quality
+from stockroom.llm.repeated_passages import repeated_passages, without_ranges
 from stockroom.llm.secrets import SecretScanner
 from stockroom.llm.toxicity import fit_toxicity
 from stockroom.llm.url_rules import judge_urls
@@ -160,3 +161,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(F.filter(spans, lambda s: s["kind"] != "context")), 256).alias("base_sha256"),
         spans_text(spans).alias("spans"),
     )
+
+
+def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    bound_batches(spark)
+    documents = table(spark, folder, "documents")
+    left = without_ranges(documents, repeated_passages(documents, length=50))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
