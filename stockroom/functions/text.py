@@ -44,8 +44,11 @@ def collapse_spaces(c: Column | str) -> Column:
 
 
 def clean_name(c: Column | str) -> Column:
-    """Collapse white space, lower-case, then title-case."""
-    return title_case(F.lower(collapse_spaces(c)))
+    """Collapse white space, lower-case, then title-case, one code point to one.
+
+    The dotted capital I is the one letter whose lower case is two code points.
+    """
+    return title_case(F.lower(F.translate(collapse_spaces(c), "\u0130", "i")))
 
 
 def contact_email(email: Column | str, cleaned_name: Column | str) -> Column:

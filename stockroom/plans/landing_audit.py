@@ -92,10 +92,11 @@ def limit_pages(entity: str, landed: DataFrame, cap: int) -> DataFrame:
 
 def lookback_extract(landed_sales: DataFrame, hours: int = 120) -> DataFrame:
     """Rows updated within ``hours`` before their run's fetch time."""
-    rows = landed_rows(landed_sales.select("run_id", "page", "pos", "id", "fetched_at", "updated_at"))
+    rows = landed_sales.select("run_id", "page", "pos", "id", "fetched_at", "updated_at")
     upd = timestamp("updated_at")
     since = F.col("fetched_at") - F.make_dt_interval(hours=F.lit(hours))
-    return rows.where(upd >= since).select("run_id", "page", "pos", "id", upd.alias("updated_at"))
+    # Copies of a row are equal, so old ones can go before the copies do.
+    return landed_rows(rows.where(upd >= since)).select("run_id", "page", "pos", "id", upd.alias("updated_at"))
 
 
 def _arrivals(landed: DataFrame, cols: list[str]) -> DataFrame:

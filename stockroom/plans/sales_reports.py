@@ -139,12 +139,12 @@ def customer_cohorts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def _sum_array(arr, value) -> F.Column:
-    """SQL SUM over an array's elements: NULLs skipped, NULL when none is set."""
+def _sum_array(arr, value, total: str = SUM_AMOUNT) -> F.Column:
+    """SQL SUM over an array's elements as ``total``: NULLs skipped, NULL when none is set."""
     vals = F.filter(F.transform(arr, value), lambda v: v.isNotNull())
     return F.when(
         F.size(vals) > 0,
-        F.aggregate(vals, F.lit(0).cast(SUM_AMOUNT), lambda acc, v: (acc + v).cast(SUM_AMOUNT)),
+        F.aggregate(vals, F.lit(0).cast(total), lambda acc, v: (acc + v).cast(total)),
     )
 
 
@@ -220,7 +220,7 @@ def returns_analysis(raw_sales: DataFrame) -> DataFrame:
         timestamp("sale_date").alias("_ret_date"),
         F.when(
             F.size(F.coalesce("register_sale_products", F.array())) > 0,
-            _sum_array(F.col("register_sale_products"), lambda x: x["quantity"].try_cast(UNITS)),
+            _sum_array(F.col("register_sale_products"), lambda x: x["quantity"].try_cast(UNITS), "decimal(38,12)"),
         )
         .cast(UNITS)
         .alias("return_units"),
@@ -261,12 +261,19 @@ def orphan_sales(lines: DataFrame, registers: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(lines_at_outlet: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per outlet and UTC day."""
+def approx_distinct_customers_daily(lines_at_outlet: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per outlet and UTC day.
+
+    The sketch lists small groups one by one, so those are exact.
+    """
     return (
         lines_at_outlet.where(F.col("customer_id").isNotNull())
         .groupBy(F.col("register_outlet_id").alias("outlet_id"), _day().alias("sale_day"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets))
+            .cast("double")
+            .alias("customers")
+        )
     )
 
 

@@ -36,13 +36,10 @@ def arrival(prefix: str = "") -> Column:
 def latest_run(df: DataFrame) -> DataFrame:
     """Rows of the greatest ``run_id`` only.
 
-    The greatest run is a one-row aggregate joined back by broadcast, so the
-    filter stays inside the plan and no value passes through the driver.
+    The greatest run is a scalar subquery, so the filter reaches the scan and
+    other runs' row groups aren't read.
     """
-    top = df.agg(F.max("run_id").alias("_top_run"))
-    return df.join(F.broadcast(top), F.col("run_id") == F.col("_top_run"), "inner").drop(
-        "_top_run"
-    )
+    return df.where(F.col("run_id") == df.select(F.max("run_id")).scalar())
 
 
 def document(entity: Entity, prefix: str = "") -> Column:

@@ -8,8 +8,9 @@ product and outlet, the rows logged at that key's latest logged time by
 earlier runs, which each batch also stores as a table named by its last
 run.  Those rows are put in front of the batch's snapshots and the same
 change-log fold as the batch job runs over them, so several runs in one
-batch apply in run order.  The batch writes only its own runs' partitions
-and its own state, so replaying it after a crash rewrites the same rows.
+batch apply in run order, and replaying a batch after a crash rewrites the same
+rows.  All landed snapshots are kept: a run that lands after later ones, or
+in parts, is folded again together with every run after it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.window import Window
 from stockroom.plans import raw_load, warehouse
 from stockroom.schemas import PRODUCTS
 from stockroom.sources.store import TableStore, list_dirs, path_exists
-from stockroom.streaming.source import drain, read_units_before, run_stream
+from stockroom.streaming.source import LandedRuns, drain, run_stream
 
 LOG = "inventory_log"
 STATE = "latest_state"
@@ -35,59 +36,57 @@ class InventoryLogStream:
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
         self.store = TableStore(spark, store_root)
+        self.landed = LandedRuns(self.store, PRODUCTS)
 
     def run(self, runs_dir: str) -> None:
         drain(run_stream(self.spark, runs_dir, PRODUCTS), self.handle, self.store.path("_progress"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        run0, through = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        if run0 is None:
+        runs = self.landed.add(batch, batch_id)
+        if not runs:
             return
-        first = warehouse.first_arrival_per_run(raw_load.valid_ids(batch))
+        run0, through = runs[0], max(self.landed.runs())
+        since = self.landed.rows().where(F.col("run_id") >= F.lit(run0))
+        first = warehouse.first_arrival_per_run(raw_load.valid_ids(since))
         snapshots = warehouse.inventory_snapshot(
             first.withColumn("asof_time", F.col("fetched_at")), extra=("run_id",)
         )
-        state = self._state_before(run0)
+        state = self._state_before(run0, in_order=through == runs[-1])
         cols = LOG_COLUMNS + ["run_id"]
         log = warehouse.inventory_change_log(state.select(cols).unionByName(snapshots.select(cols)))
         added = log.where(F.col("run_id") >= F.lit(run0))
-        self.store.write_unit(LOG, added, "run_id")
-        logged = self.store.read_units(LOG, LOG_DDL).where(
-            (F.col("run_id") >= F.lit(run0)) & (F.col("run_id") <= F.lit(through))
-        )
+        # A row without a product for each run: a run that logs nothing any more is overwritten too.
+        marks = since.select("run_id").distinct()
+        self.store.write_unit(LOG, added.unionByName(marks, allowMissingColumns=True), "run_id")
+        logged = self.table().where(F.col("run_id") >= F.lit(run0))
         latest = _latest(state.select(cols).unionByName(logged.select(cols)))
         self.store.replace(f"{STATE}/{through}", latest)
 
-    def _state_before(self, run: int) -> DataFrame:
+    def _state_before(self, run: int, in_order: bool) -> DataFrame:
         """Per product and outlet, the rows logged at its latest logged time before ``run``.
 
         Each batch stores this state under the last run it applied; the
         newest stored state before ``run`` is read, so a batch reads one
-        snapshot's worth of rows rather than the whole log.
+        snapshot's worth of rows rather than the whole log.  For a late run
+        the log itself is read, as stored states may miss other late runs.
         """
         runs = [int(d) for d in list_dirs(self.spark, self.store.path(STATE)) if d.isdigit()]
         earlier = [r for r in runs if r < run and self.store.exists(f"{STATE}/{r}")]
-        if earlier:
+        if earlier and in_order:
             return self.store.read(f"{STATE}/{max(earlier)}", LOG_DDL)
-        return _latest(read_units_before(self.store, LOG, LOG_DDL, run))
+        return _latest(self.table().where(F.col("run_id") < F.lit(run)))
 
     def apply_new_runs(self, landed: DataFrame) -> None:
-        """Append the log rows of the landed catalogue runs after the last run the log holds."""
-        done = self.last_run()
-        pending = landed if done is None else landed.where(F.col("run_id") > F.lit(done))
+        """Apply the landed catalogue runs that aren't applied yet, late ones included."""
+        done = self.landed.runs()
+        pending = landed.where(~F.col("run_id").isin(list(done))) if done else landed
         self.handle(pending, 0)
 
-    def last_run(self) -> int | None:
-        """The greatest run applied so far (None for an empty store)."""
-        runs = [int(d) for d in list_dirs(self.spark, self.store.path(STATE)) if d.isdigit()]
-        runs = [r for r in runs if self.store.exists(f"{STATE}/{r}")]
-        return max(runs) if runs else None
-
     def table(self) -> DataFrame:
         """The log with the run that appended each row."""
         if not path_exists(self.spark, self.store.path(LOG)):
             return self.spark.createDataFrame([], LOG_DDL)
-        return self.store.read_units(LOG, LOG_DDL)
+        return self.store.read_units(LOG, LOG_DDL).where(F.col("product_id").isNotNull())
 
     def log(self) -> DataFrame:
         return self.table().select(*LOG_COLUMNS)

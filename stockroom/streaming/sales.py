@@ -1,31 +1,31 @@
 """Sale records as a stream of extract runs: raw upserts, lines, hourly sales, late arrivals.
 
-Every micro-batch holds whole runs.  The handler keeps, per run, the
-following run-partitioned tables in a ``TableStore`` folder:
+A micro-batch may hold several runs, a part of one, or a run that landed
+after later ones.  The handler keeps all landed rows, and writes the
+following run-partitioned tables for the whole of the batch's runs:
 
 ``sale_quarantine``       landed rows the load refuses, with the reason;
 ``sale_arrivals``         each accepted id's last arrival within the run;
 ``sale_arrival_lines``    the sales lines of those arrivals;
-``hourly_contributions``  per outlet, product and hour, the lines the run
-                          adds minus the lines of the versions it replaces;
 ``seen_sale_ids``         ids first seen in the run;
 ``late_arrival_report``   per run: records, late records, new ids.
 
 The raw table is the last arrival of each id over all runs (one grouped
 ``max_by`` per id, merged on read), the lines table holds the lines of
-those winning arrivals only, and hourly sales are the sum of the
-contributions, which telescopes to the lines of the current versions.
+those winning arrivals only, and hourly sales are summed from them, so
+edits, late sales and late runs need no correction of earlier hours.
 Writing per run is proportional to the run, not to the tables.
 
 A batch writes only the partitions of its own runs (dynamic partition
-overwrite) and reads only what earlier runs wrote, or what it wrote
-itself, so a batch replayed after a crash writes the same files again and
-changes nothing.
+overwrite), so a batch replayed after a crash writes the same files again
+and changes nothing.  Which ids a run is the first to have depends on the
+runs before it; a late run therefore renews that of the later ones.
 
 ``compact()`` folds everything applied so far into a new version of three
-base tables (current arrivals, their lines, summed hourly sales) stamped
-with the last run they include; reads then take the base plus only the
-runs after it, so their cost stops growing with the number of runs.
+base tables (current arrivals and their lines) stamped with the last run
+they include; reads then take the base plus only the runs after it, so their
+cost stops growing with the number of runs.  When rows of a run that the base
+includes arrive later, the base is given up until the next ``compact()``.
 Earlier files are left in place and simply no longer read.
 """
 
@@ -33,20 +33,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from stockroom.functions.values import UNITS
-from stockroom.plans import raw_load, warehouse
+from stockroom.plans import raw_load, stock, warehouse
 from stockroom.plans.landing_audit import late_arrivals
 from stockroom.rules import DEFAULT_RULES, Rules
 from stockroom.schemas import SALES
 from stockroom.sources.store import TableStore, path_exists
-from stockroom.streaming.source import drain, first_run, read_units_before, run_stream
+from stockroom.streaming.source import LandedRuns, drain, read_units_before, run_stream
 
 QUARANTINE = "sale_quarantine"
 ARRIVALS = "sale_arrivals"
 ARRIVAL_LINES = "sale_arrival_lines"
-HOURLY = "hourly_contributions"
 SEEN = "seen_sale_ids"
 LATE = "late_arrival_report"
 BASE_MARKER = "base_through_run"
@@ -54,10 +51,6 @@ BASE_MARKER = "base_through_run"
 _ARRIVAL = ("run_id", "page", "pos")
 SEEN_DDL = "id STRING, run_id BIGINT"
 LATE_DDL = "run_id BIGINT, records BIGINT, late BIGINT, new_ids BIGINT"
-HOURLY_DDL = (
-    "outlet_id STRING, product_id STRING, hour TIMESTAMP, quantity DECIMAL(38,12), "
-    "lines BIGINT, counted BIGINT, run_id BIGINT"
-)
 
 
 class SalesStream:
@@ -78,6 +71,7 @@ class SalesStream:
     ):
         self.spark = spark
         self.store = TableStore(spark, store_root)
+        self.landed = LandedRuns(self.store, SALES)
         self.registers = registers
         self.rules = rules
         self.outputs = set(outputs)
@@ -93,21 +87,25 @@ class SalesStream:
         drain(run_stream(self.spark, runs_dir, SALES), self.handle, self.store.path("_progress"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        run0 = first_run(batch)
-        if run0 is None:
+        runs = self.landed.add(batch, batch_id)
+        if not runs:
             return
-        self.store.write_unit(QUARANTINE, raw_load.rejected(batch, SALES), "run_id")
-        arrivals = self._last_per_run(batch)
+        through = self._through_run()
+        if through is not None and runs[0] <= through:
+            self._mark_base(None)
+        landed = self.landed.rows()
+        own = landed.where(F.col("run_id").isin(runs))
+        self.store.write_unit(QUARANTINE, raw_load.rejected(own, SALES), "run_id")
+        arrivals = self._last_per_run(own)
         self.store.write_unit(ARRIVALS, arrivals, "run_id")
         if "lines" in self.outputs:
             lines = warehouse.build_sales_lines(arrivals, self.rules, extra=_ARRIVAL)
             self.store.write_unit(ARRIVAL_LINES, lines, "run_id")
-        if "hourly" in self.outputs:
-            self.store.write_unit(HOURLY, self._hourly_contributions(arrivals, run0), "run_id")
         if "late" in self.outputs:
-            earlier = read_units_before(self.store, SEEN, SEEN_DDL, run0)
-            self.store.write_unit(LATE, late_arrivals(batch, earlier_ids=earlier), "run_id")
-            ids = batch.where(F.col("id").isNotNull()).select("id", "run_id")
+            since = landed.where(F.col("run_id") >= F.lit(runs[0]))
+            earlier = read_units_before(self.store, SEEN, SEEN_DDL, runs[0])
+            self.store.write_unit(LATE, late_arrivals(since, earlier_ids=earlier), "run_id")
+            ids = since.where(F.col("id").isNotNull()).select("id", "run_id")
             first = ids.join(earlier.select("id"), "id", "left_anti").groupBy("id").agg(
                 F.min("run_id").alias("run_id")
             )
@@ -122,50 +120,6 @@ class SalesStream:
         )
         return picked.select("id", "run_id", "_r.*").select(self._columns)
 
-    def _hourly_contributions(self, arrivals: DataFrame, run0: int) -> DataFrame:
-        """Per run of the batch: lines it adds minus lines of the versions it replaces.
-
-        The replaced version of an arrival is the same id's arrival in the
-        latest earlier run (which may itself be in this batch).
-        """
-        ids = arrivals.select("id").distinct()
-        history = self._arrivals().join(ids, "id", "left_semi")
-        w = Window.partitionBy("id").orderBy("run_id")
-        links = history.select(
-            "id",
-            "run_id",
-            F.lag(F.struct(*_ARRIVAL)).over(w).alias("_prev"),
-        ).where(F.col("run_id") >= F.lit(run0))
-        lines = self._arrival_lines()
-        lines = lines.select("order_id", "register_id", "product_id", "sale_date", "quantity", *_ARRIVAL)
-        added = lines.where(F.col("run_id") >= F.lit(run0)).withColumn("_sign", F.lit(1))
-        replaced = (
-            links.where(F.col("_prev").isNotNull())
-            .select(
-                F.col("id").alias("order_id"),
-                F.col("run_id").alias("_by_run"),
-                *[F.col("_prev")[c].alias(c) for c in _ARRIVAL],
-            )
-            .join(lines, ["order_id", *_ARRIVAL])
-            .drop("run_id")
-            .withColumnRenamed("_by_run", "run_id")
-            .withColumn("_sign", F.lit(-1))
-        )
-        both = added.unionByName(replaced)
-        regs = self.registers.select("register_id", F.col("outlet_id").alias("_outlet"))
-        located = both.join(regs, "register_id", "inner")
-        sign = F.col("_sign")
-        return located.groupBy(
-            F.col("_outlet").alias("outlet_id"),
-            "product_id",
-            F.date_trunc("hour", "sale_date").alias("hour"),
-            "run_id",
-        ).agg(
-            F.sum(F.col("quantity") * sign).cast("decimal(38,12)").alias("quantity"),
-            F.sum(sign).cast("bigint").alias("lines"),
-            F.sum(F.when(F.col("quantity").isNotNull(), sign).otherwise(0)).cast("bigint").alias("counted"),
-        ).select("outlet_id", "product_id", "hour", "quantity", "lines", "counted", "run_id")
-
     # ---- views ---------------------------------------------------------------------
     def _through_run(self) -> int | None:
         """The last run folded into the base tables, None before any compaction."""
@@ -173,6 +127,10 @@ class SalesStream:
             return None
         return self.store.read(BASE_MARKER).select(F.max("through_run")).first()[0]
 
+    def _mark_base(self, through: int | None) -> None:
+        marker = self.spark.range(1).select(F.lit(through).cast("bigint").alias("through_run"))
+        self.store.replace(BASE_MARKER, marker)
+
     @staticmethod
     def _base(through: int, table: str) -> str:
         return f"base/{through}/{table}"
@@ -212,12 +170,7 @@ class SalesStream:
         if "lines" in self.outputs:
             lines = self._arrival_lines().join(keys, ["order_id", *_ARRIVAL], "left_semi")
             self.store.replace(self._base(through, ARRIVAL_LINES), lines)
-        if "hourly" in self.outputs:
-            hourly = self._hourly_rows().withColumn("run_id", F.lit(through).cast("bigint"))
-            self.store.replace(self._base(through, HOURLY), hourly)
-        self.store.replace(
-            BASE_MARKER, self.spark.range(1).select(F.lit(through).cast("bigint").alias("through_run"))
-        )
+        self._mark_base(through)
 
     def winners(self) -> DataFrame:
         """The raw sales table: each id's last arrival over all runs applied."""
@@ -241,31 +194,9 @@ class SalesStream:
         lines = self._arrival_lines()
         return lines.join(current, ["order_id", *_ARRIVAL], "left_semi").drop(*_ARRIVAL)
 
-    def _hourly_rows(self) -> DataFrame:
-        """Contributions summed per outlet, product and hour (base plus newer runs)."""
-        c = self._since_base(HOURLY, HOURLY_DDL)
-        return c.groupBy("outlet_id", "product_id", "hour").agg(
-            F.sum("quantity").cast("decimal(38,12)").alias("quantity"),
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.sum("counted").cast("bigint").alias("counted"),
-        )
-
     def hourly_sales(self) -> DataFrame:
         """Units per outlet, product and hour of the current sale versions, as negative stock."""
-        summed = self._hourly_rows().select(
-            "outlet_id",
-            "product_id",
-            "hour",
-            F.col("quantity").alias("_q"),
-            F.col("lines").alias("_n"),
-            F.col("counted").alias("_c"),
-        )
-        return summed.where(F.col("_n") > 0).select(
-            "outlet_id",
-            "product_id",
-            "hour",
-            F.when(F.col("_c") > 0, (-F.col("_q")).cast(UNITS)).cast(UNITS).alias("units"),
-        )
+        return stock.hourly_sales(self.sales_lines(), self.registers)
 
     def late_report(self) -> DataFrame:
         return self.store.read_units(LATE, LATE_DDL).select("run_id", "records", "late", "new_ids")

@@ -1,7 +1,9 @@
 """Landed extract runs as a stream.
 
 The extractor lands each run of an entity as its own folder of Parquet
-files under one landing folder (a run's folder appears whole).  A file
+files under one landing folder.  Runs may land late, and a run's files may
+arrive in parts; ``LandedRuns`` keeps what has landed, so that every batch
+works on the whole of its runs.  A file
 stream over that folder, read with the entity's declared schema, delivers
 new runs as they land; one micro-batch may hold several runs, and the
 stream's checkpoint remembers which files were processed, so a stopped job
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.schemas import Entity
-from stockroom.sources.store import TableStore, path_exists
+from stockroom.sources.landing import landed_rows
+from stockroom.sources.store import TableStore, list_dirs, path_exists
 
 
 def run_stream(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
@@ -43,9 +46,38 @@ def drain(
     query.awaitTermination()
 
 
-def first_run(batch: DataFrame) -> int | None:
-    """The smallest run of a micro-batch (None when empty); state of runs before it is final."""
-    return batch.select(F.min("run_id")).first()[0]
+class LandedRuns:
+    """Landed rows kept by run and by the batch that brought them.
+
+    A batch replayed after a crash replaces its own rows only, and the parts
+    of a run that came in different batches are read together.
+    """
+
+    TABLE = "landed"
+
+    def __init__(self, store: TableStore, entity: Entity):
+        self.store, self.entity = store, entity
+
+    def add(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Keep a batch; returns its runs in order."""
+        (
+            batch.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id", "batch")
+            .parquet(self.store.path(self.TABLE))
+        )
+        return sorted(r.run_id for r in batch.select("run_id").distinct().collect())
+
+    def rows(self) -> DataFrame:
+        """Every landed row once."""
+        ddl = f"{self.entity.ddl}, batch BIGINT"
+        return landed_rows(self.store.read_units(self.TABLE, ddl).drop("batch"))
+
+    def runs(self) -> set[int]:
+        """All runs kept so far, by the names of their folders."""
+        names = list_dirs(self.store.spark, self.store.path(self.TABLE))
+        return {int(n.removeprefix("run_id=")) for n in names if n.startswith("run_id=")}
 
 
 def read_units_before(store: TableStore, table: str, ddl: str, run: int) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from stockroom.plans import raw_load
+from stockroom.plans.landing_audit import late_arrivals
 from stockroom.plans.refresh import Refresh
 from stockroom.schemas import PRODUCTS, SALES
 from stockroom.sources.landing import read_landed
@@ -73,3 +74,38 @@ def test_inventory_log_stream_equals_batch_log(spark, data_root, tmp_path):
     assert rendered(stream.log()) == rendered(want)
     stream.handle(landed.where(F.col("run_id") == runs[-1]), 999)
     assert rendered(stream.log()) == rendered(want)
+
+
+def test_sales_stream_takes_late_and_split_runs(spark, data_root, tmp_path):
+    landed = read_landed(spark, os.path.join(data_root, "odd"), SALES)
+    batch_tables = Refresh(spark, os.path.join(data_root, "odd"), str(tmp_path / "batch"))
+    runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
+    late, split = runs[2], runs[4]
+    stream = SalesStream(
+        spark, str(tmp_path / "stream"), registers=batch_tables.registers, outputs=("hourly", "late")
+    )
+    first_part = (F.col("run_id") == split) & (F.col("pos") % 2 == 0)
+    stream.handle(landed.where(~F.col("run_id").isin(late, split) | first_part), 0)
+    stream.compact()
+    stream.handle(landed.where(F.col("run_id") == late), 1)
+    stream.compact()
+    stream.handle(landed.where((F.col("run_id") == split) & (F.col("pos") % 2 == 1)), 2)
+    want = raw_load.as_documents(batch_tables.raw(SALES), SALES)
+    assert rendered(stream.raw_documents()) == rendered(want)
+    assert rendered(stream.sales_lines()) == rendered(batch_tables.sales_lines)
+    assert rendered(stream.hourly_sales()) == rendered(batch_tables.hourly_sales)
+    assert rendered(stream.late_report()) == rendered(late_arrivals(landed))
+
+
+def test_inventory_log_takes_late_and_split_runs(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    landed = read_landed(spark, folder, PRODUCTS)
+    runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
+    stream = InventoryLogStream(spark, str(tmp_path / "stream"))
+    even = F.col("pos") % 2 == 0
+    stream.apply_new_runs(landed.where(~F.col("run_id").isin(runs[1], runs[3], runs[5])))
+    stream.apply_new_runs(landed.where(F.col("run_id") != runs[1]).where((F.col("run_id") != runs[5]) | even))
+    stream.apply_new_runs(landed.where(F.col("run_id") == runs[1]))
+    stream.handle(landed.where((F.col("run_id") == runs[5]) & ~even), 1)
+    want = Refresh(spark, folder, str(tmp_path / "batch")).inventory_log.drop("run_id")
+    assert rendered(stream.log()) == rendered(want)
