@@ -65,19 +65,21 @@ def _as_bytes(text: str | None) -> np.ndarray:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by doubling the length that is compared."""
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    step = 1
+    """Suffixes in order, by doubling the length that is compared.
+
+    The first three symbols, of at most 21 bits, are compared at once.
+    """
+    ahead = np.r_[symbols, 0, 0]
+    key, step = (ahead[:-2] << 42) | (ahead[1:-1] << 21) | ahead[2:], 3
     while True:
-        second = np.zeros(len(rank), np.int64)
-        second[:-step] = rank[step:] + 1
-        key = rank * (len(rank) + 1) + second
         order = key.argsort(kind="stable")
-        new = np.zeros(len(rank), np.int64)
-        new[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        rank, step = new, 2 * step
-        if rank.max() == len(rank) - 1 or step >= len(rank):
+        rank = np.zeros(len(key), np.int64)
+        rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
+        if rank[order[-1]] == len(key) - 1:
             return order
+        second = np.zeros(len(key), np.int64)
+        second[:-step] = rank[step:] + 1
+        key, step = rank * (len(key) + 1) + second, 2 * step
 
 
 def shared_prefixes(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,26 +110,42 @@ def shared_prefixes(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     return order, np.cumsum(parted) - 1
 
 
-def _repeated_in(contexts: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each context, places whose passage a smaller id has too."""
-    distinct, kind = {}, np.empty(len(contexts), np.int64)
-    for k, c in enumerate(contexts):
-        kind[k] = distinct.setdefault(c, len(distinct))
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, kind, ids)
-    sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1
+def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each place of each context, the smallest id whose context has its passage too."""
+    sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) + 1
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join(distinct) + b"\0", np.uint8).astype(np.int64)
-    symbols[ends - 1] = 256 + np.arange(len(distinct))
+    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64)
+    symbols[ends - 1] = 256 + np.arange(len(contexts))
     order, group = shared_prefixes(symbols, length)
-    owner = np.repeat(np.arange(len(distinct)), sizes)
+    owner = np.repeat(np.arange(len(contexts)), sizes)
     smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, group, least[owner[order]])
     of_place = np.empty(len(symbols), np.int64)
     of_place[order] = smallest[group]
-    return [
-        np.flatnonzero(of_place[ends[u] - sizes[u] : ends[u] - length] < i) for u, i in zip(kind.tolist(), ids.tolist())
-    ]
+    return [of_place[end - size : end - length] for end, size in zip(ends.tolist(), sizes.tolist())]
+
+
+def _repeated_in(grams: list[int], contexts: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each context, places whose passage a smaller id has too.
+
+    Equal contexts are one entry with their smallest id.  An anchor whose
+    contexts are all equal is done with that; the others are compared.
+    """
+    distinct: dict[tuple[int, bytes], int] = {}
+    kind = np.fromiter(
+        (distinct.setdefault(c, len(distinct)) for c in zip(grams, contexts)), np.int64, len(contexts)
+    )
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, ids)
+    _, anchor, times = np.unique([g for g, _ in distinct], return_inverse=True, return_counts=True)
+    entries = [c for _, c in distinct]
+    found = [np.full(len(c) - length + 1, i) for c, i in zip(entries, least.tolist())]
+    differ = np.flatnonzero(times[anchor] > 1)
+    if len(differ):
+        compared = _least_by_place([entries[k] for k in differ], least[differ], length)
+        for k, places in zip(differ.tolist(), compared):
+            found[k] = places
+    return [np.flatnonzero(found[u] < i) for u, i in zip(kind.tolist(), ids.tolist())]
 
 
 def _runs(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +198,7 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     def surroundings(batches):
         reach = length - GRAM
         for batch in batches:
-            rows = {"part": [], "id": [], "at": [], "context": []}
+            rows = {"part": [], "gram": [], "id": [], "at": [], "context": []}
             for i, t, wanted in zip(*(batch[c].to_pylist() for c in ("id", "text", "grams"))):
                 data = _as_bytes(t)
                 place, gram = anchors(data, length)
@@ -189,16 +207,16 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
                 for p, g in zip(place[chosen].tolist(), gram[chosen].tolist()):
                     start = max(0, p - reach)
                     rows["part"].append(g % parts)
+                    rows["gram"].append(g)
                     rows["id"].append(i)
                     rows["at"].append(start)
                     rows["context"].append(raw[start : p + length])
-            yield pa.RecordBatch.from_pydict(
-                rows, pa.schema([("part", pa.int64()), ("id", pa.int64()), ("at", pa.int64()), ("context", pa.binary())])
-            )
+            numbers = [(c, pa.int64()) for c in ("part", "gram", "id", "at")]
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([*numbers, ("context", pa.binary())]))
 
     def compared(group: pa.Table) -> pa.Table:
         ids, at = group["id"].to_numpy(), group["at"].to_numpy()
-        places = _repeated_in(group["context"].to_pylist(), ids, length)
+        places = _repeated_in(group["gram"].to_pylist(), group["context"].to_pylist(), ids, length)
         owner = np.repeat(ids, [len(p) for p in places])
         place = np.concatenate([p + a for p, a in zip(places, at)]) if len(places) else owner
         out = {"id": [np.zeros(0, np.int64)], "start": [np.zeros(0, np.int64)], "end": [np.zeros(0, np.int64)]}
@@ -213,7 +231,7 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
         return pa.table({k: np.concatenate(v) for k, v in out.items()})
 
     wanted = several.groupBy("id").agg(F.collect_list("gram").alias("grams"))
-    contexts = own.join(wanted, "id").mapInArrow(surroundings, "part long, id long, at long, context binary")
+    contexts = own.join(wanted, "id").mapInArrow(surroundings, "part long, gram long, id long, at long, context binary")
     partial = contexts.groupBy("part").applyInArrow(compared, "id long, start long, end long")
     return stored(partial.unionByName(whole), "passages").withColumnRenamed("id", id)
 
