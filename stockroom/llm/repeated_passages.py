@@ -6,7 +6,7 @@ hash in it.  Equal passages have equal anchors, so:
 
 1. whole copies of a text are set aside; the first stands for all;
 2. anchors are dealt by hash, and those of one document only are dropped;
-3. the bytes around the others meet by anchor, in shards of bounded size.
+3. the passages around the others meet by anchor, in shards of bounded size.
 
 Each shard sorts its suffixes and finds common prefixes on their transform by
 increasing length: extending backwards from the places where prefixes of
@@ -28,11 +28,11 @@ SHARD_BYTES = 64 << 20
 CONTEXT_BYTES = 4 << 20
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the smallest gram of each passage of a text."""
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the smallest gram of each passage of a text, and all passages' hashes."""
     n = len(data) - GRAM + 1
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = data.astype(np.uint64)
     for step in (1, 2, 4):
         word = word[:-step] | (word[step:] << np.uint64(8 * step))
@@ -46,7 +46,16 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     least = np.minimum(least[: len(least) - rest], least[rest:])
     # The first place with the smallest hash, of each run of passages that share it.
     place = np.flatnonzero(mixed == np.minimum(mixed, _widened(least, width, n)))
-    return place, mixed[place].view(np.int64)
+    return place, mixed[place].view(np.int64), least.view(np.int64)
+
+
+def anchored_range(place: np.ndarray, gram: np.ndarray, least: np.ndarray, length: int):
+    """First and last passage of which each place is the anchor; they follow on one another."""
+    width = length - GRAM + 1
+    starts = place[:, None] - np.arange(width)[::-1]
+    inside = (starts >= 0) & (starts < len(least))
+    own = inside & (least[starts.clip(0, len(least) - 1)] == gram[:, None])
+    return starts[:, 0] + own.argmax(1), place - own[:, ::-1].argmax(1)
 
 
 def _widened(least: np.ndarray, width: int, n: int) -> np.ndarray:
@@ -196,21 +205,20 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     parts = several.count() * 2 * length // CONTEXT_BYTES + 1
 
     def surroundings(batches):
-        reach = length - GRAM
         for batch in batches:
             rows = {"part": [], "gram": [], "id": [], "at": [], "context": []}
             for i, t, wanted in zip(*(batch[c].to_pylist() for c in ("id", "text", "grams"))):
                 data = _as_bytes(t)
-                place, gram = anchors(data, length)
+                place, gram, least = anchors(data, length)
                 chosen = np.isin(gram, np.array(wanted, np.int64))
-                raw = data.tobytes()
-                for p, g in zip(place[chosen].tolist(), gram[chosen].tolist()):
-                    start = max(0, p - reach)
+                gram, raw = gram[chosen], data.tobytes()
+                first, last = anchored_range(place[chosen], gram, least, length)
+                for start, end, g in zip(first.tolist(), (last + length).tolist(), gram.tolist()):
                     rows["part"].append(g % parts)
                     rows["gram"].append(g)
                     rows["id"].append(i)
                     rows["at"].append(start)
-                    rows["context"].append(raw[start : p + length])
+                    rows["context"].append(raw[start:end])
             numbers = [(c, pa.int64()) for c in ("part", "gram", "id", "at")]
             yield pa.RecordBatch.from_pydict(rows, pa.schema([*numbers, ("context", pa.binary())]))
 
