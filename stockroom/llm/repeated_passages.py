@@ -73,41 +73,62 @@ def _as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by doubling the length that is compared.
+def suffix_order(codes: np.ndarray, to_end: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes in order of their first ``depth`` codes at least, by doubling the length compared.
 
-    The first three symbols, of at most 21 bits, are compared at once.
+    ``codes`` are bytes plus one; 0 ends a text, and ``to_end`` counts the
+    codes before that.  Ends differ from one another, earlier ones first.
+    Only suffixes that are still tied are sorted again.
     """
-    ahead = np.r_[symbols, 0, 0]
-    key, step = (ahead[:-2] << 42) | (ahead[1:-1] << 21) | ahead[2:], 3
-    while True:
-        order = key.argsort(kind="stable")
-        rank = np.zeros(len(key), np.int64)
-        rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
-        if rank[order[-1]] == len(key) - 1:
-            return order
-        second = np.zeros(len(key), np.int64)
-        second[:-step] = rank[step:] + 1
-        key, step = rank * (len(key) + 1) + second, 2 * step
-
-
-def shared_prefixes(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    n, step = len(codes), 7
+    ahead = np.r_[codes, np.zeros(step, codes.dtype)]
+    key = np.zeros(n, np.int64)
+    for k in range(step):
+        key = (key << 9) | ahead[k : k + n]
+    beyond = 9 * (step - np.minimum(to_end, step))
+    key = (key >> beyond) << beyond
+    order, rank, slots = np.empty(n, np.int64), np.zeros(n, np.int64), np.arange(n)
+
+    def sort(slots: np.ndarray, items: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Put items into these slots by key; those slots that are tied are left."""
+        by = key.argsort()
+        items, key = items[by], key[by]
+        same = np.zeros(len(key), bool)
+        same[1:] = key[1:] == key[:-1]
+        order[slots] = items
+        rank[items] = np.maximum.accumulate(np.where(same, 0, slots))
+        same[:-1] |= same[1:]
+        return slots[same]
+
+    tied = sort(slots, slots, key)
+    ended = to_end[order[tied]] < step
+    items = order[tied[ended]]
+    sort(tied[ended], items, rank[items] * n + items)
+    tied = tied[~ended]
+    while step < depth and len(tied):
+        items = order[tied]
+        tied = sort(tied, items, rank[items] * n + rank[items + step])
+        step *= 2
+    return order
+
+
+def shared_prefixes(codes: np.ndarray, to_end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and for each the number of its group of equal ``length``-prefixes.
 
-    ``symbols`` ends with a symbol of its own, and so does each text in it.
+    ``codes`` and ``to_end`` are those of ``suffix_order``; the last code is 0.
     """
-    order = suffix_order(symbols)
-    before = symbols[order - 1]
-    by_symbol = before.argsort(kind="stable")
-    target = np.arange(len(order))
-    # Two places in a row with the same symbol before them: extended by it, they are neighbours.
-    same = np.r_[False, before[by_symbol[1:]] == before[by_symbol[:-1]]]
-    low, high, target = by_symbol[np.flatnonzero(same) - 1], by_symbol[same], target[same]
-    first = symbols[order]
-    parted = np.r_[True, first[1:] != first[:-1]]
+    order = suffix_order(codes, to_end, length)
+    before = codes[order - 1]
+    by_code = before.argsort(kind="stable").astype(np.int32)
+    # Two places in a row with the same code before them: extended by it, they are neighbours.
+    extended = before[by_code]
+    target = np.flatnonzero((extended[1:] == extended[:-1]) & (extended[1:] > 0)).astype(np.int32) + 1
+    low, high = by_code[target - 1], by_code[target]
+    first = codes[order]
+    parted = np.r_[True, (first[1:] != first[:-1]) | (first[1:] == 0)]
     newly = parted
     for _ in range(1, length):
-        upto = np.cumsum(newly)
+        upto = np.cumsum(newly, dtype=np.int32)
         reached = upto[high] > upto[low]
         newly = np.zeros(len(order), bool)
         newly[target[reached]] = True
@@ -123,13 +144,14 @@ def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> li
     """For each place of each context, the smallest id whose context has its passage too."""
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) + 1
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64)
-    symbols[ends - 1] = 256 + np.arange(len(contexts))
-    order, group = shared_prefixes(symbols, length)
+    codes = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
+    codes[ends - 1] = 0
+    to_end = np.repeat(ends, sizes) - 1 - np.arange(len(codes))
+    order, group = shared_prefixes(codes, to_end, length)
     owner = np.repeat(np.arange(len(contexts)), sizes)
     smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(smallest, group, least[owner[order]])
-    of_place = np.empty(len(symbols), np.int64)
+    of_place = np.empty(len(codes), np.int64)
     of_place[order] = smallest[group]
     return [of_place[end - size : end - length] for end, size in zip(ends.tolist(), sizes.tolist())]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.llm.near_duplicates import (
@@ -52,8 +53,8 @@ def test_links_join_every_close_pair(spark):
 
 def test_prefix_groups():
     text = b"banana bandana"
-    symbols = np.array([*text, 300])
-    order, group = shared_prefixes(symbols, 3)
+    codes = np.array([*(c + 1 for c in text), 0], np.uint16)
+    order, group = shared_prefixes(codes, np.arange(len(text), -1, -1), 3)
     found = {}
     for place, g in zip(order.tolist(), group.tolist()):
         found.setdefault(g, set()).add(text[place : place + 3] if place + 3 <= len(text) else place)
@@ -61,6 +62,21 @@ def test_prefix_groups():
     assert len(found) == len(set(map(str, (next(iter(s)) for s in found.values()))))
 
 
+@pytest.mark.parametrize("length", [1, 7, 8, 20, 50])
+def test_prefix_groups_of_several_texts(length):
+    rng = np.random.default_rng(length)
+    period = bytes(rng.integers(0, 2, 9, np.uint8))
+    texts = [period * 12, b"", b"\0", b"\xff" * 70, period * 12, period * 7 + b"\0"]
+    texts += [bytes(rng.integers(0, 2, n, np.uint8)) for n in (1, 6, 7, 8, 60, 120)]
+    codes = np.concatenate([np.array([*(c + 1 for c in t), 0], np.uint16) for t in texts])
+    to_end = np.concatenate([np.arange(len(t), -1, -1) for t in texts])
+    prefixes = [t[k : k + length] if k + length <= len(t) else (i, k) for i, t in enumerate(texts) for k in range(len(t) + 1)]
+    order, group = shared_prefixes(codes, to_end, length)
+    assert sorted(order.tolist()) == list(range(len(codes)))
+    pairs = {(g, prefixes[place]) for g, place in zip(group.tolist(), order.tolist())}
+    assert len(pairs) == len(set(group.tolist())) == len(set(prefixes))
+
+
 def test_passages_equal_a_plain_search(documents, texts):
     cut = {r.doc_id: r for r in without_ranges(documents, repeated_passages(documents)).collect()}
     seen: dict[bytes, int] = {}
