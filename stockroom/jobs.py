@@ -547,11 +547,6 @@ def register_moves(spark, landing_dir, store_root=None):
     return landing_audit.register_moves(r.landed(REGISTERS), r.registers)
 
 
-def late_arrival_monitor_batch(spark, landing_dir, store_root=None):
-    """Per sales run: records, records dated over the look-back before it, first-seen ids."""
-    return landing_audit.late_arrivals(read_landed(spark, landing_dir, SALES))
-
-
 # ---- files --------------------------------------------------------------------------
 def write_pages(spark, landing_dir, store_root=None):
     """Land every entity's runs as page files and count the records read back."""
@@ -573,7 +568,11 @@ def write_clustered_sales_lines(spark, landing_dir, store_root=None):
     """The sales lines written clustered by product with a bloom filter on contact email."""
     r = _refresh(spark, landing_dir, store_root, "clustered-lines")
     path = pages.write_clustered(
-        r.sales_lines, f"{r.store.root}/sales_lines_clustered", cluster_by="product_id", bloom="contact_email"
+        r.sales_lines,
+        f"{r.store.root}/sales_lines_clustered",
+        cluster_by="product_id",
+        bloom="contact_email",
+        split_by="order_id",
     )
     return spark.read.parquet(path).select(
         "order_id", "row_id", "product_id", "contact_email", "quantity", "price_total"

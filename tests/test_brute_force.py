@@ -151,7 +151,7 @@ def test_clustered_lines_carry_a_bloom_filter(spark, data_root, tmp_path):
     from stockroom.sources import pages
 
     r = Refresh(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "store"))
-    path = pages.write_clustered(r.sales_lines, str(tmp_path / "lines"), "product_id", "contact_email")
+    path = pages.write_clustered(r.sales_lines, str(tmp_path / "lines"), "product_id", "contact_email", "order_id")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for f in glob.glob(path + "/*.parquet"):
@@ -165,3 +165,23 @@ def test_clustered_lines_carry_a_bloom_filter(spark, data_root, tmp_path):
             reader.close()
     back = spark.read.parquet(path)
     assert back.count() == r.sales_lines.count()
+
+
+def test_clustered_layout_splits_a_hot_value(spark, tmp_path):
+    from stockroom.sources import pages
+
+    lines = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("product_id"),
+        F.lit(None).cast("string").alias("contact_email"),
+        F.col("id").cast("string").alias("order_id"),
+    )
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        path = pages.write_clustered(lines, str(tmp_path / "hot"), "product_id", "contact_email", "order_id")
+    finally:
+        spark.conf.set(coalesce, before)
+    written = spark.read.parquet(path)
+    assert written.count() == 4000
+    assert written.where("product_id = 'hot'").select(F.input_file_name()).distinct().count() > 1
