@@ -350,21 +350,27 @@ def demand_forecast(
     Weekly units (weeks without sales count as 0, between the first week of
     the product at the outlet and the last week of all sales) feed a least
     squares line over the last ``history_weeks`` weeks; the forecast for each
-    of the next ``horizon_weeks`` weeks is that line, never below 0.
+    of the next ``horizon_weeks`` weeks is that line, never below 0.  A last
+    week whose Sunday has no sale yet is unfinished: it is the first one
+    forecast, and products sold in it alone have no forecast.
 
     With a ``ledger``, each forecast row also carries the key's stock on hand
     when the forecast starts (``current_ats``), the stock left after the
     forecast demand up to and including that week (``projected_ats``) and
     the units to order so that it does not fall below 0 (``order_units``).
     """
-    weekly = lines_at_outlet.where(
-        F.col("product_id").isNotNull() & F.col("sale_date").isNotNull()
-    ).groupBy(
-        F.col("register_outlet_id").alias("outlet_id"),
-        "product_id",
-        F.to_date(F.date_trunc("week", "sale_date")).alias("week_start"),
-    ).agg(F.sum("quantity").cast("double").alias("units"))
-    last_week = weekly.select(F.max("week_start")).scalar()
+    sold = lines_at_outlet.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+    day_after = F.date_add(F.max(F.to_date("sale_date")), 1)
+    last_week = sold.select(F.date_sub(F.to_date(F.date_trunc("week", day_after)), 7)).scalar()
+    weekly = (
+        sold.groupBy(
+            F.col("register_outlet_id").alias("outlet_id"),
+            "product_id",
+            F.to_date(F.date_trunc("week", "sale_date")).alias("week_start"),
+        )
+        .agg(F.sum("quantity").cast("double").alias("units"))
+        .where(F.col("week_start") <= last_week)
+    )
     span = weekly.groupBy("outlet_id", "product_id").agg(F.min("week_start").alias("_first"))
     start = F.greatest("_first", F.date_sub(last_week, 7 * (history_weeks - 1)))
     weeks = span.select(

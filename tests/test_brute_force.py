@@ -185,3 +185,14 @@ def test_clustered_layout_splits_a_hot_value(spark, tmp_path):
     written = spark.read.parquet(path)
     assert written.count() == 4000
     assert written.where("product_id = 'hot'").select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("last_day, first_forecast", [("2026-03-29", "2026-03-30"), ("2026-03-31", "2026-03-30")])
+def test_forecast_follows_the_trend_of_finished_weeks(spark, last_day, first_forecast):
+    weeks = ["2026-03-02", "2026-03-09", "2026-03-16", "2026-03-23"]
+    rows = [("o", "p", day, 10 * (k + 1)) for k, day in enumerate(weeks)] + [("o", "q", last_day, 1)]
+    lines = spark.createDataFrame(rows, "register_outlet_id string, product_id string, sale_date string, quantity int")
+    lines = lines.withColumn("sale_date", F.col("sale_date").cast("timestamp"))
+    found = sales_reports.demand_forecast(lines, horizon_weeks=2).where("product_id = 'p'").orderBy("weeks_ahead")
+    got = [(str(r.week_start), round(r.forecast_units, 6)) for r in found.collect()]
+    assert got == [(first_forecast, 50.0), ("2026-04-06", 60.0)]
