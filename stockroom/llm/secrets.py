@@ -39,7 +39,8 @@ MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 DIGEST = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Names in code, paths and slugs: words joined by signs, a number at the end of each at most.
-IDENTIFIER = re.compile(r"[A-Za-z]*[0-9]{0,4}([+/_=-]+[A-Za-z]*[0-9]{0,4})*")
+# A run of signs matches whole, so that a failed match takes linear time.
+IDENTIFIER = re.compile(r"[A-Za-z]*[0-9]{0,4}([+/_=-]++[A-Za-z]*[0-9]{0,4})*")
 RATIO = 2.0
 MARK = "[SECRET]"
 
