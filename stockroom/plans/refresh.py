@@ -137,11 +137,11 @@ class Refresh:
 
     @cached_property
     def inventory_log(self) -> DataFrame:
-        """The persistent inventory change log, with the catalogue runs not yet applied appended.
+        """The persistent inventory change log, with the catalogue rows not yet applied appended.
 
-        Only runs after the last one the store's log holds are compared and
-        appended (the stream job's batch step, applied to the landed runs),
-        so the log grows by the changes of the new snapshots.
+        Only runs with rows that the store's log doesn't cover yet, and those
+        after them, are compared (the stream job's batch step, applied to the
+        landed runs), so the log grows by the changes of the new snapshots.
         """
         from stockroom.streaming.catalogue import InventoryLogStream
 

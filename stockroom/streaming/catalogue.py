@@ -10,22 +10,27 @@ run.  Those rows are put in front of the batch's snapshots and the same
 change-log fold as the batch job runs over them, so several runs in one
 batch apply in run order, and replaying a batch after a crash rewrites the same
 rows.  All landed snapshots are kept: a run that lands after later ones, or
-in parts, is folded again together with every run after it.
+in parts, is folded again together with every run after it.  Rows count as
+applied once the log and the state that hold them are written.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stockroom.plans import raw_load, warehouse
-from stockroom.schemas import PRODUCTS
+from stockroom.schemas import ARRIVAL_ORDER, PRODUCTS
 from stockroom.sources.store import TableStore, list_dirs, path_exists
 from stockroom.streaming.source import LandedRuns, drain, run_stream
 
 LOG = "inventory_log"
 STATE = "latest_state"
+APPLIED = "applied"
+APPLIED_DDL = "run_id BIGINT, page INT, pos INT"
 LOG_DDL = warehouse.INVENTORY_LOG_DDL + ", run_id BIGINT"
 LOG_COLUMNS = ["product_id", "outlet_id", "ats", "reorder_point", "restock_level", "asof_time"]
 
@@ -61,6 +66,7 @@ class InventoryLogStream:
         logged = self.table().where(F.col("run_id") >= F.lit(run0))
         latest = _latest(state.select(cols).unionByName(logged.select(cols)))
         self.store.replace(f"{STATE}/{through}", latest)
+        self.store.write_unit(APPLIED, since.select(*ARRIVAL_ORDER), "run_id")
 
     def _state_before(self, run: int, in_order: bool) -> DataFrame:
         """Per product and outlet, the rows logged at its latest logged time before ``run``.
@@ -77,10 +83,14 @@ class InventoryLogStream:
         return _latest(self.table().where(F.col("run_id") < F.lit(run)))
 
     def apply_new_runs(self, landed: DataFrame) -> None:
-        """Apply the landed catalogue runs that aren't applied yet, late ones included."""
-        done = self.landed.runs()
-        pending = landed.where(~F.col("run_id").isin(list(done))) if done else landed
-        self.handle(pending, 0)
+        """Apply the landed catalogue rows that aren't applied yet, late ones included.
+
+        Rows that a failed call left unapplied are among them.  They are kept
+        under a batch number of their own, beside what came before.
+        """
+        applied = self.store.read_units(APPLIED, APPLIED_DDL).alias("applied")
+        same = [landed[c].eqNullSafe(F.col(f"applied.{c}")) for c in ARRIVAL_ORDER]
+        self.handle(landed.join(applied, same, "left_anti"), time.time_ns())
 
     def table(self) -> DataFrame:
         """The log with the run that appended each row."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockroom.plans import raw_load
@@ -109,3 +110,25 @@ def test_inventory_log_takes_late_and_split_runs(spark, data_root, tmp_path):
     stream.handle(landed.where((F.col("run_id") == runs[5]) & ~even), 1)
     want = Refresh(spark, folder, str(tmp_path / "batch")).inventory_log.drop("run_id")
     assert rendered(stream.log()) == rendered(want)
+
+
+def test_inventory_log_applies_the_rest_of_a_run_and_what_a_failure_left(spark, data_root, tmp_path, monkeypatch):
+    folder = os.path.join(data_root, "odd")
+    landed = read_landed(spark, folder, PRODUCTS)
+    runs = sorted(r.run_id for r in landed.select("run_id").distinct().collect())
+    stream = InventoryLogStream(spark, str(tmp_path / "stream"))
+    before = landed.where(F.col("run_id") <= runs[2])
+    stream.apply_new_runs(before.where((F.col("run_id") != runs[2]) | (F.col("pos") % 2 == 0)))
+    stream.apply_new_runs(before)
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    for step in ("write_unit", "replace"):
+        with monkeypatch.context() as patch:
+            patch.setattr(stream.store, step, fail)
+            with pytest.raises(OSError):
+                stream.apply_new_runs(landed)
+    stream.apply_new_runs(landed)
+    want = Refresh(spark, folder, str(tmp_path / "batch")).inventory_log.drop("run_id")
+    assert rendered(stream.log()) == rendered(want)
