@@ -6,9 +6,12 @@ hash in it.  Equal passages have equal anchors, so:
 
 1. whole copies of a text are set aside; the first stands for all;
 2. anchors are dealt by hash, and those of one document only are dropped;
-3. the passages around the others meet by anchor, in shards of bounded size.
+3. equal surroundings of the others become one entry with their smallest id;
+4. the entries meet by anchor, in shards of bounded size, and what is found
+   for each is joined back to all its documents.
 
-Each shard sorts its suffixes and finds common prefixes on their transform by
+An anchor with more entries than a shard may hold has its passages grouped by
+Spark instead, one by one.  Each shard sorts its suffixes and finds common prefixes on their transform by
 increasing length: extending backwards from the places where prefixes of
 length l end gives those of length l + 1.  It stops at ``length``: suffixes
 that no place separates by then share a passage.
@@ -156,33 +159,83 @@ def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> li
     return [of_place[end - size : end - length] for end, size in zip(ends.tolist(), sizes.tolist())]
 
 
-def _repeated_in(grams: list[int], contexts: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each context, places whose passage a smaller id has too.
+def _least_of_passages(grams: np.ndarray, contexts: list[bytes], least: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each passage of each distinct context, the smallest id that has it.
 
-    Equal contexts are one entry with their smallest id.  An anchor whose
-    contexts are all equal is done with that; the others are compared.
+    The only context of an anchor is done with its own smallest id; the others are compared.
     """
-    distinct: dict[tuple[int, bytes], int] = {}
-    kind = np.fromiter(
-        (distinct.setdefault(c, len(distinct)) for c in zip(grams, contexts)), np.int64, len(contexts)
-    )
-    least = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(least, kind, ids)
-    _, anchor, times = np.unique([g for g, _ in distinct], return_inverse=True, return_counts=True)
-    entries = [c for _, c in distinct]
-    found = [np.full(len(c) - length + 1, i) for c, i in zip(entries, least.tolist())]
+    found = [np.full(len(c) - length + 1, i) for c, i in zip(contexts, least.tolist())]
+    _, anchor, times = np.unique(grams, return_inverse=True, return_counts=True)
     differ = np.flatnonzero(times[anchor] > 1)
     if len(differ):
-        compared = _least_by_place([entries[k] for k in differ], least[differ], length)
+        compared = _least_by_place([contexts[k] for k in differ], least[differ], length)
         for k, places in zip(differ.tolist(), compared):
             found[k] = places
-    return [np.flatnonzero(found[u] < i) for u, i in zip(kind.tolist(), ids.tolist())]
+    return found
+
+
+def distinct_surroundings(contexts: DataFrame) -> DataFrame:
+    """``gram, context`` once each, with the smallest id that has it and the number of its places."""
+    return contexts.groupBy("gram", "context").agg(F.min("id").alias("least"), F.count("*").alias("n"))
+
+
+def shared_ranges(entries: DataFrame, length: int, shard_bytes: int = CONTEXT_BYTES) -> DataFrame:
+    """Ranges of distinct surroundings with the smallest id that has their passages.
+
+    ``entries`` is a stored table as ``distinct_surroundings`` gives it; the
+    result has ``gram, context, n, start, end, least``, without ranges that
+    no later document repeats.
+    """
+    most = max(1, shard_bytes // (2 * length))
+    parts = entries.count() // most + 1
+    large = stored(entries.groupBy("gram").count().where(F.col("count") > most).select("gram"), "large-anchors")
+
+    def compared(group: pa.Table) -> pa.Table:
+        own, n = group["least"].to_numpy(), group["n"].to_numpy()
+        found = _least_of_passages(group["gram"].to_numpy(), group["context"].to_pylist(), own, length)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        owner, least = np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])])
+        last = np.r_[first[1:], len(owner)] - 1
+        repeated = (least[first] < own[owner[first]]) | (n[owner[first]] > 1)
+        first, last = first[repeated], last[repeated]
+        whose = group.select(["gram", "context", "n"]).take(pa.array(owner[first]))
+        ranges = {"start": place[first], "end": place[last] + length, "least": least[first]}
+        return pa.table({**{c: whose[c] for c in whose.column_names}, **ranges})
+
+    schema = "gram long, context binary, n long, start long, end long, least long"
+    small = entries.join(F.broadcast(large), "gram", "left_anti")
+    dealt = small.withColumn("part", F.pmod("gram", F.lit(parts)))
+    ranges = dealt.groupBy("part").applyInArrow(compared, schema)
+    if large.isEmpty():
+        return ranges
+    places = F.sequence(F.lit(0).cast("long"), F.octet_length("context").cast("long") - length)
+    passages = (
+        entries.join(F.broadcast(large), "gram", "left_semi")
+        .select("gram", "context", F.col("n").alias("times"), F.col("least").alias("own"), F.explode(places).alias("start"))
+        .withColumn("passage", F.substring("context", F.col("start").cast("int") + 1, F.lit(length)))
+    )
+    firsts = passages.groupBy("gram", "passage").agg(F.min("own").alias("least"), F.count("*").alias("n"))
+    single = (
+        joined_evenly(passages, stored(firsts, "first-passages"), ["gram", "passage"])
+        .where("least < own or times > 1")
+        .select("gram", "context", F.col("times").alias("n"), "start", (F.col("start") + length).alias("end"), "least")
+    )
+    return ranges.unionByName(single)
+
 
+def joined_evenly(rows: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
+    """Rows with the facts of their key, however many rows share one.
 
-def _runs(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of what passages at sorted places cover; runs that touch are one."""
-    cut = np.flatnonzero(np.diff(places) > length) + 1
-    return places[np.r_[0, cut]], places[np.r_[cut - 1, len(places) - 1]] + length
+    ``facts`` is a stored table whose ``n`` says how many rows have the key.
+    Facts of over a thousandth of all rows, so a thousand at most, are
+    broadcast; only rows with other keys are shuffled.
+    """
+    bound = (facts.agg(F.sum("n")).first()[0] or 0) // 1000
+    common, rare = facts.where(F.col("n") > bound), facts.where(F.col("n") <= bound)
+    others = rows.join(F.broadcast(common.select(on).distinct()), on, "left_anti")
+    return rows.join(F.broadcast(common), on).unionByName(others.join(rare, on))
 
 
 def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -224,11 +277,10 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
     packed = own.mapInArrow(dealt, "shard long, ids binary, grams binary")
     several = stored(packed.groupBy("shard").applyInArrow(kept, "id long, gram long"), "shared-anchors")
-    parts = several.count() * 2 * length // CONTEXT_BYTES + 1
 
     def surroundings(batches):
         for batch in batches:
-            rows = {"part": [], "gram": [], "id": [], "at": [], "context": []}
+            rows = {"gram": [], "id": [], "at": [], "context": []}
             for i, t, wanted in zip(*(batch[c].to_pylist() for c in ("id", "text", "grams"))):
                 data = _as_bytes(t)
                 place, gram, least = anchors(data, length)
@@ -236,33 +288,23 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
                 gram, raw = gram[chosen], data.tobytes()
                 first, last = anchored_range(place[chosen], gram, least, length)
                 for start, end, g in zip(first.tolist(), (last + length).tolist(), gram.tolist()):
-                    rows["part"].append(g % parts)
                     rows["gram"].append(g)
                     rows["id"].append(i)
                     rows["at"].append(start)
                     rows["context"].append(raw[start:end])
-            numbers = [(c, pa.int64()) for c in ("part", "gram", "id", "at")]
+            numbers = [(c, pa.int64()) for c in ("gram", "id", "at")]
             yield pa.RecordBatch.from_pydict(rows, pa.schema([*numbers, ("context", pa.binary())]))
 
-    def compared(group: pa.Table) -> pa.Table:
-        ids, at = group["id"].to_numpy(), group["at"].to_numpy()
-        places = _repeated_in(group["gram"].to_pylist(), group["context"].to_pylist(), ids, length)
-        owner = np.repeat(ids, [len(p) for p in places])
-        place = np.concatenate([p + a for p, a in zip(places, at)]) if len(places) else owner
-        out = {"id": [np.zeros(0, np.int64)], "start": [np.zeros(0, np.int64)], "end": [np.zeros(0, np.int64)]}
-        order = np.lexsort((place, owner))
-        owner, place = owner[order], place[order]
-        for part in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1):
-            if len(part):
-                start, end = _runs(place[part], length)
-                out["id"].append(np.full(len(start), owner[part[0]]))
-                out["start"].append(start)
-                out["end"].append(end)
-        return pa.table({k: np.concatenate(v) for k, v in out.items()})
-
     wanted = several.groupBy("id").agg(F.collect_list("gram").alias("grams"))
-    contexts = own.join(wanted, "id").mapInArrow(surroundings, "part long, gram long, id long, at long, context binary")
-    partial = contexts.groupBy("part").applyInArrow(compared, "id long, start long, end long")
+    around = own.join(wanted, "id").mapInArrow(surroundings, "gram long, id long, at long, context binary")
+    contexts = stored(around, "surroundings")
+    entries = stored(distinct_surroundings(contexts), "distinct-surroundings")
+    ranges = stored(shared_ranges(entries, length), "shared-ranges")
+    partial = (
+        joined_evenly(contexts, ranges, ["gram", "context"])
+        .where("least < id")
+        .select("id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
+    )
     return stored(partial.unionByName(whole), "passages").withColumnRenamed("id", id)
 
 

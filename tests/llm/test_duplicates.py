@@ -12,7 +12,13 @@ from stockroom.llm.near_duplicates import (
     simhash,
     without_near_duplicates,
 )
-from stockroom.llm.repeated_passages import repeated_passages, shared_prefixes, without_ranges
+from stockroom.llm.repeated_passages import (
+    distinct_surroundings,
+    repeated_passages,
+    shared_prefixes,
+    shared_ranges,
+    without_ranges,
+)
 
 
 def groups_by_comparison(prints: dict[int, int], distance: int) -> dict[int, int]:
@@ -89,3 +95,16 @@ def test_passages_equal_a_plain_search(documents, texts):
         assert cut[i].kept == bytes(c for c, g in zip(data, gone) if not g)
         assert (cut[i].n_bytes, cut[i].n_removed) == (len(data), sum(gone))
     assert repeated_passages(documents.where(F.lit(False))).count() == 0
+
+
+def test_common_surroundings_are_compared_once(spark):
+    rows = [(7, i, 0, b"x" * 60) for i in range(3, 500)] + [(7, 2, 5, b"x" * 55 + b"y" * 5)]
+    entries = distinct_surroundings(spark.createDataFrame(rows, "gram long, id long, at long, context binary"))
+    assert {(r.least, r.n) for r in entries.collect()} == {(3, 497), (2, 1)}
+    # Once in one shard, once with more entries than a shard may hold.
+    for shard_bytes in (1 << 20, 1):
+        covered = {}
+        for r in shared_ranges(entries, 50, shard_bytes).collect():
+            for k in range(r.start, r.end - 49):
+                covered[bytes(r.context), k] = r.least
+        assert covered == {(b"x" * 60, k): 2 for k in range(11)}
