@@ -27,11 +27,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-DIGITS = re.compile(r"[0-9]{4,}")
+# A whole string of letters, digits and signs with a digit in it, and groups of digits that follow it.
+IDENTIFIER = re.compile(
+    r"(?<![A-Za-z0-9._/-])[A-Za-z._/-]*+[0-9][A-Za-z0-9._/-]*+(?:(?<![._/-])\x20[0-9][0-9._/-]*+(?![A-Za-z]))*"
+)
+# Only strings with a long number count for or against a pattern; short ones are mostly quantities.
+LONG_NUMBER = "[0-9]{4}"
 LAST_WORDS = re.compile(r"([^\W\d_]+)\W{1,3}([^\W\d_]+)(\W{0,3})$")
-# Signs that an identifier may hold, and how far it may reach to either side of its digits.
-INSIDE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-._/")
-REACH = 32
 BEFORE = 60
 
 
@@ -83,24 +85,23 @@ def scan(text: str | None) -> list[tuple[str, int, int, str | None, str]]:
     """Seeds and, as ``context``, other strings with digits; each with its pattern."""
     text = text or ""
     spans = known_formats(text)
-    taken, ends = sorted(s[1:] for s in spans), 0
-    others, k, reach = [], 0, 0
-    for m in DIGITS.finditer(text):
+    taken = sorted(s[1:] for s in spans)
+    found = [(kind, a, b, _pattern(text, a), text[a:b]) for kind, a, b in spans]
+    k, reach = 0, 0
+    for m in IDENTIFIER.finditer(text):
         start, end = m.span()
-        if start < ends:
-            continue
-        while start > max(ends, m.start() - REACH) and text[start - 1] in INSIDE:
-            start -= 1
-        while end < min(len(text), m.end() + REACH) and text[end] in INSIDE:
-            end += 1
-        end = start + len(text[start:end].rstrip("-._/"))
-        while k < len(taken) and taken[k][0] < end:
+        while k < len(taken) and taken[k][0] <= start:
             reach = max(reach, taken[k][1])
             k += 1
-        if reach <= start:
-            others.append(("context", start, end))
-        ends = end
-    return [(kind, a, b, _pattern(text, a), text[a:b]) for kind, a, b in spans + others]
+        if k < len(taken) and taken[k][0] < end:
+            # Groups before a seed stand for themselves; a string that holds one doesn't.
+            end = text.rfind(" ", start, taken[k][0])
+        if reach <= start < end:
+            value = text[start:end].rstrip("-._/")
+            pattern = _pattern(text, start)
+            if pattern:
+                found.append(("context", start, start + len(value), pattern, value))
+    return found
 
 
 def _scanned(text: Column) -> Column:
@@ -157,7 +158,8 @@ def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "te
     """
     found = stored(documents.select(F.col(id).alias("id"), _scanned(F.col(text)).alias("found")), "identifiers")
     each = found.select("id", F.inline("found"))
-    patterns = trusted_patterns(each, **options)
+    telling = (F.col("kind") != "context") | F.col("value").rlike(LONG_NUMBER)
+    patterns = trusted_patterns(each.where(telling), **options)
     discovered = (
         each.where("kind = 'context'")
         .join(patterns, "pattern")
