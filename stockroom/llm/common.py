@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stockroom.session import new_store_root
 
+ROW = "_row"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
@@ -24,6 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents, stored with a number of its own for each row (``ROW``).
+
+    What is decided by that number holds for one row only, whether ids are
+    missing or repeated.
+    """
+    return stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def broadcast_blocks(terms: DataFrame, column: str, limit: int = 32 << 20) -> list[DataFrame]:
     """A stored table of distinct texts in blocks that are safe to broadcast.
 

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import broadcast_blocks, stored
+from stockroom.llm.common import ROW, broadcast_blocks, numbered, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Whatever is ASCII but neither a digit nor a letter separates words.
@@ -184,7 +184,11 @@ def contamination(documents: DataFrame, items: DataFrame, id: str = "doc_id", **
     )
 
 
-def without_benchmark_passages(documents: DataFrame, items: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark passage; options as for ``phrase_matches``."""
-    found = contamination(documents, items, id, **options).select(F.col("doc").alias(id))
-    return documents.join(found, id, "left_anti").select(documents.columns)
+def without_benchmark_passages(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """The documents that hold no benchmark passage; options as for ``phrase_matches``.
+
+    Each row is judged by its own text, also if its id is NULL or repeated.
+    """
+    rows = numbered(documents)
+    found = contamination(rows, items, ROW, **options).select(F.col("doc").alias(ROW))
+    return rows.join(found, ROW, "left_anti").select(documents.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import stored
+from stockroom.llm.common import ROW, numbered, stored
 from stockroom.operators.components import connected_components
 
 BITS = 64
@@ -204,7 +204,8 @@ def near_duplicate_groups(
     ``group`` is the smallest id that links of at most ``distance`` bits
     reach, the document's own included.  NULL and empty texts have
     fingerprint zero and link like any other; repeated rows come back as
-    often as they went in; an empty table gives an empty result.
+    often as they went in; an empty table gives an empty result.  A NULL id
+    names a group only if no other id is in it.
     """
     printed = stored(
         documents.select(F.col(id).alias("id"), fingerprint(F.col(text), words).alias("fp")),
@@ -228,7 +229,14 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(documents: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents without all but the first of each group; options as above."""
-    groups = near_duplicate_groups(documents, id, **options)
-    others = groups.where(F.col(id) != F.col("group")).select(id)
-    return documents.join(others, id, "left_anti").select(documents.columns)
+    """The documents without all but the first of each group; options as above.
+
+    Rows are told apart by more than their id: of rows with the same id, each
+    stays or goes by its own text, and copies leave one.  The first is the
+    row with the smallest id; rows with a NULL id come after all others.
+    """
+    rows = numbered(documents)
+    key = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(ROW).alias("row"))
+    groups = near_duplicate_groups(rows.withColumn("_key", key), "_key", **options)
+    others = groups.where(F.col("_key.row") != F.col("group.row")).select(F.col("_key.row").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(documents.columns)

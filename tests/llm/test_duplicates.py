@@ -42,6 +42,13 @@ def test_groups_equal_those_of_all_comparisons(documents, texts):
     assert near_duplicate_groups(documents.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = ("".join(f"{word}{k} " for k in range(60)) for word in ("tea", "cup", "pot"))
+    rows = [(None, a), (3, a), (3, a), (3, b), (2, b), (None, c), (None, c)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(3, a), (2, b), (0, c)])
+
+
 def test_links_join_every_close_pair(spark):
     random = np.random.default_rng(3)
     prints = random.integers(-(2**63), 2**63, 60)

@@ -7,6 +7,7 @@ from conftest import prose
 
 from stockroom.llm.decontamination import contamination, proximity_matches, without_benchmark_passages
 from stockroom.llm.neighbours import nearest
+from stockroom.llm.queries import benchmark_overlap
 from stockroom.llm.url_rules import judge_urls
 
 
@@ -21,6 +22,19 @@ def test_benchmark_passages(spark, documents, texts):
     assert contamination(documents, items.where("false")).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, tmp_path):
+    passage, clean = prose(1, 40), prose(2, 40)
+    rows = [(None, passage), (None, clean), (5, passage), (5, clean)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("b", prose(1, 12))], "item_id string, text string")
+    left = without_benchmark_passages(documents, items).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (5, clean)} and len(left) == 2
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = benchmark_overlap(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.contaminated) for r in found) == [(0, False), (0, True), (5, False), (5, True)]
+
+
 def test_proximity(spark):
     docs = [(1, "red fox jumps over a lazy dog"), (2, "fox " + prose(1, 60) + " dog"), (3, "dog and fox")]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
