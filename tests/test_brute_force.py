@@ -134,14 +134,18 @@ def test_page_files_round_trip(spark, data_root, folder, tmp_path):
     assert rendered(back) == rendered(landed)
 
 
-def test_long_chain_needs_few_rounds(spark):
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
     n = 300
     edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
     nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node STRING")
-    got = connected_components(
-        nodes, spark.createDataFrame(edges, "node STRING, key STRING"), max_rounds=40
-    ).collect()
+    edges = spark.createDataFrame(edges, "node STRING, key STRING")
+    frame, kept = type(nodes), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: kept.append(1) or checkpoint(self))
+    got = connected_components(nodes, edges).collect()
     assert {r.component for r in got} == {"n0000"} and len(got) == n
+    # Links and first labels are kept once, then labels once a round; a chain halves each round.
+    assert len(kept) - 2 <= 2 * n.bit_length()
 
 
 def test_clustered_lines_carry_a_bloom_filter(spark, data_root, tmp_path):
