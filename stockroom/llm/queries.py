@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.bpe import Tokenizer
-from stockroom.llm.common import ROW, bound_batches, numbered, table
+from stockroom.llm.common import ROW, bound_batches, numbered, stored, table
 from stockroom.llm.decontamination import contamination, words
+from stockroom.llm.fill_in_middle import fill_in_middle, restored
 from stockroom.llm.near_duplicates import near_duplicate_groups
 from stockroom.llm.neighbours import nearest
 from stockroom.llm.personal_data import find_personal_data
@@ -23,6 +24,7 @@ from stockroom.llm.repeated_passages import repeated_passages, without_ranges
 from stockroom.llm.secrets import SecretScanner
 from stockroom.llm.toxicity import fit_toxicity
 from stockroom.llm.url_rules import judge_urls
+from stockroom.llm.vector_codes import fit_codebooks
 
 
 URL_RULES = [
@@ -174,3 +176,38 @@ def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def fill_in_middle_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """A fill-in-the-middle sample of each document: form, sizes and digests of sample and rebuilt text."""
+    bound_batches(spark)
+    samples = table(spark, folder, "documents").select(
+        "doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("sample")
+    )
+    output, form = F.col("sample.output"), F.col("sample.form")
+    return samples.select(
+        "doc_id",
+        "sample.n",
+        "sample.form",
+        "sample.prefix_chars",
+        "sample.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for each vector, with its error and that of all vectors of its label."""
+    vectors = table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors, parts=8, entries=16, rounds=6)
+    coded = vectors.select("vec_id", "label", books.encode(F.col("embedding")).alias("found"))
+    coded = stored(coded.where(F.col("found").isNotNull()).select("vec_id", "label", "found.*"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, books.entries.ravel()))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"),
+    )
