@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.components import connected_components
-from stockroom.plans import landing_audit, raw_load, sales_reports, stock, stock_reports, warehouse
+from stockroom.plans import landing_audit, page_load, raw_load, sales_reports, stock, stock_reports, warehouse
 from stockroom.plans.refresh import Refresh
 from stockroom.rules import DEFAULT_RULES, Rules
 from stockroom.schemas import (
@@ -32,6 +32,7 @@ from stockroom.schemas import (
 from stockroom.session import configure, new_store_root
 from stockroom.sources import pages
 from stockroom.sources.landing import landed_rows, read_landed
+from stockroom.sources.store import TableStore
 
 # Report parameters: the sales period and the instants the reports look at.
 PERIOD_FIRST_DAY = date(2026, 3, 1)
@@ -564,6 +565,13 @@ def write_pages(spark, landing_dir, store_root=None):
     return reduce(DataFrame.unionByName, out)
 
 
+def landing_folder_cycle(spark, landing_dir, store_root=None):
+    """Every sales run through the one landing folder they share: files cleared and landed, records, rows stored."""
+    configure(spark)
+    store = TableStore(spark, store_root or new_store_root(spark, "landing-cycle"))
+    return page_load.landing_folder_cycle(spark, store, read_landed(spark, landing_dir, SALES))
+
+
 def write_clustered_sales_lines(spark, landing_dir, store_root=None):
     """The sales lines written clustered by product with a bloom filter on contact email."""
     r = _refresh(spark, landing_dir, store_root, "clustered-lines")

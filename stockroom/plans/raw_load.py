@@ -46,19 +46,20 @@ def valid_ids(df: DataFrame) -> DataFrame:
     return df.where(id_problem().isNull())
 
 
-def stored_columns(entity: Entity) -> list[str]:
+def stored_columns(entity: Entity, document: list[str] | None = None) -> list[str]:
+    """Columns of a raw table; ``document`` names those that hold the record, by default its fields."""
     cols = ["id", "run_id", "page", "pos"]
     if entity.load_mode == "snapshot":
         cols.append("asof_time")
-    return cols + entity.document_columns
+    return cols + (document or entity.document_columns)
 
 
-def _pick(df: DataFrame, entity: Entity, last: bool) -> DataFrame:
+def _pick(df: DataFrame, last: bool) -> DataFrame:
     """One row per id: the last (or first) arrival, whole record kept."""
     payload = [c for c in df.columns if c != "id"]
     picker = F.max_by if last else F.min_by
     agg = picker(F.struct(*[F.col(c) for c in payload]), arrival()).alias("_rec")
-    return df.groupBy("id").agg(agg).select("id", "_rec.*").select(stored_columns(entity))
+    return df.groupBy("id").agg(agg).select("id", "_rec.*").select(df.columns)
 
 
 def loaded_rows(landed: DataFrame, entity: Entity) -> DataFrame:
@@ -68,41 +69,42 @@ def loaded_rows(landed: DataFrame, entity: Entity) -> DataFrame:
     return latest_run(landed)
 
 
-def load_upsert(landed: DataFrame, entity: Entity, stored: DataFrame | None = None) -> DataFrame:
+def load_upsert(
+    landed: DataFrame, entity: Entity, stored: DataFrame | None = None, document: list[str] | None = None
+) -> DataFrame:
     """Apply landed runs in arrival order: the last arrival of an id replaces it whole.
 
     ``stored`` is the raw table before the load.  Taking the greatest arrival
     over stored and landed rows is the same as applying the runs one by one,
     and applying a run again changes nothing.
     """
-    batch = valid_ids(landed).select(stored_columns(entity))
+    columns = stored_columns(entity, document)
+    batch = valid_ids(landed).select(columns)
     if stored is not None:
-        batch = stored.select(stored_columns(entity)).unionByName(batch)
-    return _pick(batch, entity, last=True)
+        batch = stored.select(columns).unionByName(batch)
+    return _pick(batch, last=True)
 
 
-def load_replace_first(landed: DataFrame, entity: Entity) -> DataFrame:
-    """Replace with the latest run; a repeated id keeps its first arrival."""
+def load_replace(landed: DataFrame, entity: Entity, last: bool, document: list[str] | None = None) -> DataFrame:
+    """Replace with the latest run; a repeated id keeps its ``last`` or its first arrival."""
     run = valid_ids(latest_run(landed))
     if entity.load_mode == "snapshot":
         run = run.withColumn("asof_time", F.col("fetched_at"))
-    return _pick(run.select(stored_columns(entity)), entity, last=False)
+    return _pick(run.select(stored_columns(entity, document)), last)
 
 
-def load_replace_last(landed: DataFrame, entity: Entity) -> DataFrame:
-    """Empty the table, then upsert the latest run: the last arrival of an id stays."""
-    run = valid_ids(latest_run(landed))
-    return _pick(run.select(stored_columns(entity)), entity, last=True)
-
+def load_raw(
+    landed: DataFrame, entity: Entity, stored: DataFrame | None = None, document: list[str] | None = None
+) -> DataFrame:
+    """The raw table after loading ``landed`` under the entity's load mode.
 
-def load_raw(landed: DataFrame, entity: Entity, stored: DataFrame | None = None) -> DataFrame:
-    """The raw table after loading ``landed`` under the entity's load mode."""
+    ``document`` names the columns that hold the record when they aren't the
+    entity's declared fields, such as one VARIANT column.
+    """
     if entity.load_mode == "upsert":
-        return load_upsert(landed, entity, stored)
-    if entity.load_mode in ("replace_first", "snapshot"):
-        return load_replace_first(landed, entity)
-    if entity.load_mode == "replace_last":
-        return load_replace_last(landed, entity)
+        return load_upsert(landed, entity, stored, document)
+    if entity.load_mode in ("replace_first", "snapshot", "replace_last"):
+        return load_replace(landed, entity, entity.load_mode == "replace_last", document)
     raise ValueError(f"unknown load mode {entity.load_mode}")
 
 

@@ -108,6 +108,11 @@ class Entity:
     page_cap: int
     document_ddl: str
 
+    @property
+    def directory(self) -> str:
+        """The extractor's name for the entity's folder and files."""
+        return "supplier" if self.envelope_key == "suppliers" else self.envelope_key
+
     @property
     def ddl(self) -> str:
         return f"{_LANDING_DDL}, {self.document_ddl}"

@@ -16,7 +16,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path with the file system it lies on, as Spark opens it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,12 +25,12 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
@@ -78,6 +79,10 @@ class TableStore:
         writer.parquet(target)
         return self.spark.read.parquet(target)
 
+    def reset(self, table: str, ddl: str) -> DataFrame:
+        """Empty the table, whatever it holds: its next version has the columns of ``ddl`` and no rows."""
+        return self.replace(table, self.spark.createDataFrame([], ddl))
+
     def read(self, table: str, ddl: str | None = None) -> DataFrame:
         """The table's committed version; an empty frame of ``ddl`` if none."""
         current = self.current_path(table)
