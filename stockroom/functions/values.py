@@ -41,3 +41,24 @@ def round_half_away(c: Column | str) -> Column:
 def negate_units(c: Column | str) -> Column:
     """Unary minus kept at the units type (multiplying by -1 would drop scale)."""
     return (-_col(c)).cast(UNITS)
+
+
+# What a warehouse amount holds: 13 digits before the point.
+AMOUNT_LIMIT = 10**13
+
+
+def is_number(c: Column | str) -> Column:
+    """Whether text is a decimal number below ``AMOUNT_LIMIT`` in size."""
+    size = F.abs(_col(c).try_cast("decimal(38,18)"))
+    plain = _col(c).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return plain & F.coalesce(size < F.lit(AMOUNT_LIMIT), F.lit(False))
+
+
+def is_whole_number(c: Column | str) -> Column:
+    """Whether text is digits with or without a sign."""
+    return _col(c).rlike(r"^\s*[+-]?[0-9]+\s*$")
+
+
+def is_time(c: Column | str) -> Column:
+    """Whether text names a day of the calendar, with or without a time of day."""
+    return _col(c).rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$") & timestamp(c).isNotNull()

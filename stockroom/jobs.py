@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.operators.components import connected_components
-from stockroom.plans import landing_audit, page_load, raw_load, sales_reports, stock, stock_reports, warehouse
+from stockroom.plans import (
+    erasure,
+    incremental,
+    landing_audit,
+    page_load,
+    raw_load,
+    replenishment,
+    sales_reports,
+    segments,
+    stock,
+    stock_reports,
+    warehouse,
+)
 from stockroom.plans.refresh import Refresh
 from stockroom.rules import DEFAULT_RULES, Rules
 from stockroom.schemas import (
@@ -31,18 +43,33 @@ from stockroom.schemas import (
 )
 from stockroom.session import configure, new_store_root
 from stockroom.sources import pages
-from stockroom.sources.landing import landed_rows, read_landed
+from stockroom.sources.landing import document_json, landed_rows, read_landed
+from stockroom.sources.releases import ReleaseStore
 from stockroom.sources.store import TableStore
 
 # Report parameters: the sales period and the instants the reports look at.
 PERIOD_FIRST_DAY = date(2026, 3, 1)
 PERIOD_LAST_DAY = date(2026, 5, 31)
+MONTH_ENDS = [date(2026, 3, 31), date(2026, 4, 30), date(2026, 5, 31)]
 STOCK_PROBE_TIME = datetime(2026, 5, 1)
 REPORT_DATE = date(2026, 5, 30)
 COVER_AS_OF = datetime(2026, 5, 30)
 DEAD_STOCK_SINCE = datetime(2026, 4, 30)
 RESTATE_CUTOFF_RUN = 202605140530
 
+# The job that builds each table of the stored warehouse in full.
+BUILT_BY = {
+    "sales_lines": "build_sales_lines",
+    "customers": "build_customers",
+    "products": "build_products",
+    "inventory_log": "inventory_change_log",
+    "movement_lines": "build_stock_movement_lines",
+    "suppliers": "build_suppliers",
+    "outlets": "build_outlets",
+    "registers": "build_registers",
+    "ledger": "ats_ledger",
+}
+
 
 def _refresh(spark, landing_dir, store_root, name, rules=DEFAULT_RULES, max_run=None) -> Refresh:
     configure(spark)
@@ -106,6 +133,25 @@ def rejected_records(spark, landing_dir, store_root=None):
     return r.store.replace("quarantine", r.rejected())
 
 
+def erase_deleted_customers(spark, landing_dir, store_root=None):
+    """Both raw tables with the personal data of deleted customers erased, one row per stored record."""
+    r = _refresh(spark, landing_dir, store_root, "erase-customers")
+    store = ReleaseStore(spark, r.store.path("released"))
+    loaded = {e.table: store.write(e.table, r.raw(e)) for e in (SALES, CUSTOMERS)}
+    store.publish(loaded)
+    sales, customers = erasure.erase_stored(store)
+    rows = [
+        table.select(
+            F.lit(entity.table).alias("entity"), "id", "erased", document_json(entity).alias("data"), "note", email
+        )
+        for entity, table, email in (
+            (SALES, sales, F.col("customer")["email"].alias("email")),
+            (CUSTOMERS, customers, F.col("email")),
+        )
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def ingest_all_raw(spark, landing_dir, store_root=None):
     """Load all eight raw tables, write the quarantine, report per entity.
 
@@ -293,14 +339,50 @@ def restate_late_sales(spark, landing_dir, store_root=None, cutoff: int = RESTAT
     ).select(*key, "ats_before", "ats_after")
 
 
+def _stored_warehouse(spark, landing_dir, store_root, cutoff):
+    """The stored warehouse with every run up to ``cutoff`` applied, the landed rows, and the runs left."""
+    landed = {e.table: read_landed(spark, landing_dir, e) for e in incremental.ENTITIES_USED}
+    stored = incremental.StoredWarehouse(spark, store_root or new_store_root(spark, "incremental"))
+    runs = stored.pending(landed)
+    if first := [r for r in runs if r <= cutoff]:
+        stored.apply(incremental.of_runs(landed, first))
+    return stored, landed, [r for r in runs if r > cutoff]
+
+
 def ledger_incremental_update(spark, landing_dir, store_root=None, cutoff: int = RESTATE_CUTOFF_RUN):
-    """Bring a ledger built up to ``cutoff`` up to date, replaying only touched keys."""
-    from stockroom.plans.incremental import update_ledger
+    """Bring the ledger stored after ``cutoff`` up to date from what the later runs change."""
+    stored, landed, later = _stored_warehouse(spark, landing_dir, store_root, cutoff)
+    if later:
+        stored.apply(incremental.of_runs(landed, later))
+    return stored.table("ledger")
 
-    root = store_root or new_store_root(spark, "incremental")
-    old = _refresh(spark, landing_dir, f"{root}/state", "incremental", max_run=cutoff)
-    new = _refresh(spark, landing_dir, f"{root}/next", "incremental")
-    return update_ledger(new.store, old.history, old.ledger, new.history)
+
+def incremental_refresh(spark, landing_dir, store_root=None, cutoff: int = RESTATE_CUTOFF_RUN):
+    """Apply each run after ``cutoff`` to the stored warehouse; rows each table has, gained and lost.
+
+    Tables are named like the jobs that build them in full.
+    """
+    stored, landed, later = _stored_warehouse(spark, landing_dir, store_root, cutoff)
+    changes = [
+        (run, BUILT_BY[name], *counts)
+        for run in later
+        for name, *counts in stored.apply(incremental.of_runs(landed, [run]))
+    ]
+    return spark.createDataFrame(
+        changes, "run_id BIGINT, table_name STRING, row_count BIGINT, added BIGINT, removed BIGINT"
+    )
+
+
+def fifo_stock_valuation(spark, landing_dir, store_root=None):
+    """First-in first-out value of each product's stock at the end of each month of the sales period."""
+    r = _refresh(spark, landing_dir, store_root, "fifo-value")
+    return replenishment.fifo_stock_valuation(r.ledger, r.movement_lines, MONTH_ENDS)
+
+
+def transfer_proposals(spark, landing_dir, store_root=None):
+    """Transfers that refill outlets low on a product from other outlets' surplus."""
+    r = _refresh(spark, landing_dir, store_root, "transfer-proposals")
+    return replenishment.transfer_proposals(r.inventory_snapshot)
 
 
 # ---- sales analytics ---------------------------------------------------------------
@@ -338,6 +420,22 @@ def customer_rfm(spark, landing_dir, store_root=None):
     return sales_reports.customer_rfm(_refresh(spark, landing_dir, store_root, "rfm").sales_lines, REPORT_DATE)
 
 
+def customer_segments(spark, landing_dir, store_root=None):
+    """Five segments of known customers with similar recency, frequency and spend."""
+    r = _refresh(spark, landing_dir, store_root, "segments")
+    return segments.customer_segments(r.store, sales_reports.customer_rfm(r.sales_lines, REPORT_DATE))
+
+
+def outlet_margin_daily(spark, landing_dir, store_root=None):
+    """Revenue, cost of goods sold and gross margin per outlet and day."""
+    return sales_reports.outlet_margin_daily(_at_outlet(_refresh(spark, landing_dir, store_root, "margin")))
+
+
+def receivables_aging(spark, landing_dir, store_root=None):
+    """Open layby and account debts per customer, by age."""
+    return sales_reports.receivables_aging(_refresh(spark, landing_dir, store_root, "receivables").raw(SALES), REPORT_DATE)
+
+
 def basket_pair_counts(spark, landing_dir, store_root=None):
     """Pairs of products bought together in at least three sales."""
     return sales_reports.basket_pair_counts(_refresh(spark, landing_dir, store_root, "basket-pairs").sales_lines)

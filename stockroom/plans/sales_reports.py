@@ -451,3 +451,48 @@ def basket_pair_counts(lines: DataFrame, min_orders: int = 3) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
+
+
+def outlet_margin_daily(lines_at_outlet: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Revenue, cost of goods sold and margin per outlet and day.
+
+    A line's cost is per unit as sold, so the bulk product counts with the
+    quantity before its conversion to stock units.  Lines without price total,
+    cost or quantity are left out of both sums and counted.
+    """
+    as_sold = F.when(F.col("product_id") == rules.bulk_product, F.col("quantity") * rules.bulk_divisor)
+    sold = F.coalesce(as_sold, "quantity").cast("decimal(19,7)")
+    complete = F.col("price_total").isNotNull() & F.col("cost").isNotNull() & F.col("quantity").isNotNull()
+    revenue = F.sum(F.when(complete, F.col("price_total"))).cast(SUM_AMOUNT)
+    cost = F.sum(F.when(complete, F.col("cost") * sold)).cast("decimal(38,12)")
+    outlet = F.col("register_outlet_id").alias("outlet_id")
+    sums = lines_at_outlet.groupBy(outlet, F.to_date("sale_date").alias("sale_day")).agg(
+        revenue.alias("revenue"), cost.alias("cost"), F.count_if(~complete).alias("incomplete_lines")
+    )
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(38,12)")
+    return sums.select("outlet_id", "sale_day", "revenue", "cost", margin.alias("margin"), "incomplete_lines")
+
+
+def receivables_aging(raw_sales: DataFrame, as_of: date) -> DataFrame:
+    """What each customer still owes on open laybys and account sales, by days since the sale."""
+    sale_date = timestamp("sale_date")
+    owed = raw_sales.where(F.col("status").isin("LAYBY", "ONACCOUNT")).select(
+        "customer_id",
+        sale_date.alias("sale_date"),
+        F.datediff(F.lit(as_of), F.to_date(sale_date)).alias("age"),
+        amount(F.col("totals")["total_to_pay"]).alias("owed"),
+    ).where("owed > 0")
+
+    def total(condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, F.col("owed"))), F.lit(0)).cast(SUM_AMOUNT)
+
+    age = F.col("age")
+    return owed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        total().alias("owed"),
+        total(age <= 30).alias("owed_to_30"),
+        total((age > 30) & (age <= 60)).alias("owed_31_to_60"),
+        total(age > 60).alias("owed_over_60"),
+        total(age.isNull()).alias("owed_undated"),
+        F.min("sale_date").alias("oldest_sale"),
+    )

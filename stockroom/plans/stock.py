@@ -53,10 +53,8 @@ def hourly_sales(sales_lines: DataFrame, registers: DataFrame) -> DataFrame:
     ).agg(negate_units(F.sum("quantity")).alias("units"))
 
 
-def movement_history(
-    movement_lines: DataFrame, inventory_log: DataFrame, hourly: DataFrame
-) -> DataFrame:
-    """Every stock event as ``(outlet_id, status, product_id, received_at, units)``."""
+def movement_events(movement_lines: DataFrame, *extra: str) -> DataFrame:
+    """Receipts, stocktakes and transfers out as history rows; ``extra`` columns are carried along."""
     done = movement_lines.where(F.col("status").isin(RECEIVED, STOCKTAKE_COMPLETE))
     arrivals = done.select(
         "outlet_id",
@@ -66,6 +64,7 @@ def movement_history(
         .when(F.col("status") == STOCKTAKE_COMPLETE, F.col("created_at"))
         .alias("received_at"),
         F.col("received").cast(UNITS).alias("units"),
+        *extra,
     )
     transfers = done.where(
         (F.col("status") == RECEIVED) & (F.col("type") == OUTLET_TRANSFER)
@@ -75,22 +74,41 @@ def movement_history(
         "product_id",
         "received_at",
         negate_units(F.col("count").cast(UNITS)).alias("units"),
+        *extra,
     )
-    counts = inventory_log.select(
+    return arrivals.unionByName(transfers)
+
+
+def count_events(inventory_log: DataFrame, *extra: str) -> DataFrame:
+    """Logged catalogue counts as completed stocktakes; ``extra`` columns are carried along."""
+    return inventory_log.select(
         "outlet_id",
         F.lit(STOCKTAKE_COMPLETE).alias("status"),
         "product_id",
         F.col("asof_time").alias("received_at"),
         F.col("ats").cast(UNITS).alias("units"),
+        *extra,
     )
-    sales = hourly.select(
+
+
+def sale_events(sales: DataFrame, *extra: str) -> DataFrame:
+    """Units sold per ``hour`` as history rows; ``extra`` columns are carried along."""
+    return sales.select(
         "outlet_id",
         F.lit(SALE).alias("status"),
         "product_id",
         F.col("hour").alias("received_at"),
         F.col("units").cast(UNITS).alias("units"),
+        *extra,
     )
-    return arrivals.unionByName(transfers).unionByName(counts).unionByName(sales)
+
+
+def movement_history(
+    movement_lines: DataFrame, inventory_log: DataFrame, hourly: DataFrame
+) -> DataFrame:
+    """Every stock event as ``(outlet_id, status, product_id, received_at, units)``."""
+    counts_and_sales = count_events(inventory_log).unionByName(sale_events(hourly))
+    return movement_events(movement_lines).unionByName(counts_and_sales)
 
 
 def ledger_steps(history: DataFrame) -> DataFrame:

@@ -47,14 +47,14 @@ OUTLETS_DDL = (
 REGISTERS_DDL = "register_id STRING, name STRING, outlet_id STRING"
 
 
-def build_customers(raw_sales: DataFrame) -> DataFrame:
-    """One row per nested customer id; each attribute is the greatest text seen.
+def greatest_texts(raw_sales: DataFrame) -> DataFrame:
+    """Per nested customer id, the greatest text of each attribute and the number of ``sales``.
 
     The greatest value is taken column by column, so one row can mix
     records.  Records without a nested customer form the NULL group.  The
-    name is cleaned after taking the greatest raw name.  The grouping uses
-    map-side partial aggregation, so a customer holding a large share of the
-    sales (the walk-in customer) costs one row per map task in the shuffle.
+    grouping uses map-side partial aggregation, so a customer holding a large
+    share of the sales (the walk-in customer) costs one row per map task in
+    the shuffle.
     """
     cust = F.col("customer")
     aggs = [F.max(cust[f]).alias(f) for f in CUSTOMER_FIELDS]
@@ -64,8 +64,12 @@ def build_customers(raw_sales: DataFrame) -> DataFrame:
         F.max(cust["contact"]["email"]).alias("_email"),
         F.max("customer_name").alias("_name"),
     ]
-    grouped = raw_sales.groupBy(cust["id"].alias("customer_id")).agg(*aggs)
-    named = grouped.withColumn("customer_name", clean_name("_name"))
+    return raw_sales.groupBy(cust["id"].alias("customer_id")).agg(*aggs, F.count(F.lit(1)).alias("sales"))
+
+
+def customer_rows(greatest: DataFrame) -> DataFrame:
+    """The customer dimension from each customer's greatest texts; the name is cleaned last."""
+    named = greatest.withColumn("customer_name", clean_name("_name"))
     return named.select(
         "customer_id",
         "customer_name",
@@ -76,6 +80,11 @@ def build_customers(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def build_customers(raw_sales: DataFrame) -> DataFrame:
+    """One row per nested customer id; each attribute is the greatest text seen."""
+    return customer_rows(greatest_texts(raw_sales))
+
+
 SALES_LINE_COLUMNS = (
     "order_id", "row_id", "register_id", "old_register_id", "customer_id", "contact_email",
     "customer_name", "sale_date", "created_at", "order_total_price", "order_total_cost",

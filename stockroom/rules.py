@@ -34,3 +34,4 @@ STOCKTAKE_COMPLETE = "STOCKTAKE_COMPLETE"
 ATS = "ATS"
 RESET_STATUSES = (ATS, STOCKTAKE_COMPLETE)
 OUTLET_TRANSFER = "OUTLET"
+SUPPLIER = "SUPPLIER"
