@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from stockroom.session import new_store_root
 
-ROW = "_row"
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -26,13 +23,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(documents: DataFrame) -> DataFrame:
-    """The documents, stored with a number of its own for each row (``ROW``).
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``rows`` has; case doesn't tell columns apart."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number of its own for each row, and that column's name.
 
     What is decided by that number holds for one row only, whether ids are
     missing or repeated.
     """
-    return stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    row = free_name(documents, "row")
+    return stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
 
 
 def broadcast_blocks(terms: DataFrame, column: str, limit: int = 32 << 20) -> list[DataFrame]:

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import ROW, broadcast_blocks, numbered, stored
+from stockroom.llm.common import broadcast_blocks, numbered, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Whatever is ASCII but neither a digit nor a letter separates words.
@@ -189,6 +189,6 @@ def without_benchmark_passages(documents: DataFrame, items: DataFrame, **options
 
     Each row is judged by its own text, also if its id is NULL or repeated.
     """
-    rows = numbered(documents)
-    found = contamination(rows, items, ROW, **options).select(F.col("doc").alias(ROW))
-    return rows.join(found, ROW, "left_anti").select(documents.columns)
+    rows, row = numbered(documents)
+    found = contamination(rows, items, row, **options).select(F.col("doc").alias(row))
+    return rows.join(found, row, "left_anti").select(documents.columns)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import ROW, numbered, stored
+from stockroom.llm.common import free_name, numbered, stored
 from stockroom.operators.components import connected_components
 
 BITS = 64
@@ -235,8 +235,9 @@ def without_near_duplicates(documents: DataFrame, id: str = "doc_id", **options)
     stays or goes by its own text, and copies leave one.  The first is the
     row with the smallest id; rows with a NULL id come after all others.
     """
-    rows = numbered(documents)
-    key = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(ROW).alias("row"))
-    groups = near_duplicate_groups(rows.withColumn("_key", key), "_key", **options)
-    others = groups.where(F.col("_key.row") != F.col("group.row")).select(F.col("_key.row").alias(ROW))
-    return rows.join(others, ROW, "left_anti").select(documents.columns)
+    rows, row = numbered(documents)
+    own = free_name(rows, "own")
+    key = F.struct(F.col(id).isNull().alias("unnamed"), F.col(id).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicate_groups(rows.withColumn(own, key), own, **options)
+    others = groups.where(F.col(own)["row"] != F.col("group.row")).select(F.col(own)["row"].alias(row))
+    return rows.join(others, row, "left_anti").select(documents.columns)

@@ -33,8 +33,8 @@ IDENTIFIER = re.compile(
 )
 # Only strings with a long number count for or against a pattern; short ones are mostly quantities.
 LONG_NUMBER = "[0-9]{4}"
-LAST_WORDS = re.compile(r"([^\W\d_]+)\W{1,3}([^\W\d_]+)(\W{0,3})$")
-BEFORE = 60
+# The last two words before a place, read from there backwards.
+LAST_WORDS = re.compile(r"(\W{0,3})([^\W\d_]+)\W{1,3}([^\W\d_]+)")
 
 
 def luhn(digits: str) -> bool:
@@ -75,18 +75,18 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _pattern(text: str, start: int) -> str | None:
-    """The last two words before a place, with the signs between them and it."""
-    found = LAST_WORDS.search(text[max(0, start - BEFORE) : start])
-    return f"{found[1]} {found[2]}{found[3].strip()}".lower() if found else None
+def _pattern(backwards: str, start: int) -> str | None:
+    """The last two words before a place of the reversed text, with the signs between them and it."""
+    found = LAST_WORDS.match(backwards, len(backwards) - start)
+    return f"{found[3][::-1]} {found[2][::-1]}{found[1][::-1].strip()}".lower() if found else None
 
 
 def scan(text: str | None) -> list[tuple[str, int, int, str | None, str]]:
     """Seeds and, as ``context``, other strings with digits; each with its pattern."""
     text = text or ""
     spans = known_formats(text)
-    taken = sorted(s[1:] for s in spans)
-    found = [(kind, a, b, _pattern(text, a), text[a:b]) for kind, a, b in spans]
+    taken, backwards = sorted(s[1:] for s in spans), text[::-1]
+    found = [(kind, a, b, _pattern(backwards, a), text[a:b]) for kind, a, b in spans]
     k, reach = 0, 0
     for m in IDENTIFIER.finditer(text):
         start, end = m.span()
@@ -98,7 +98,7 @@ def scan(text: str | None) -> list[tuple[str, int, int, str | None, str]]:
             end = text.rfind(" ", start, taken[k][0])
         if reach <= start < end:
             value = text[start:end].rstrip("-._/")
-            pattern = _pattern(text, start)
+            pattern = _pattern(backwards, start)
             if pattern:
                 found.append(("context", start, start + len(value), pattern, value))
     return found
@@ -153,17 +153,18 @@ def trusted_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, leas
 def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Each document's ``id`` and ``spans``: ``array<struct<kind, start, end>>`` by start, then kind.
 
-    NULL and empty texts have none.  Documents with the same id share what
-    patterns discover in any of them; ids should be unique.
+    One row per row of the table, judged by its own text, also if its id is
+    NULL or repeated.  NULL and empty texts have no spans.
     """
-    found = stored(documents.select(F.col(id).alias("id"), _scanned(F.col(text)).alias("found")), "identifiers")
-    each = found.select("id", F.inline("found"))
+    scanned = documents.select(F.col(id).alias("id"), _scanned(F.col(text)).alias("found"))
+    found = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "identifiers")
+    each = found.select("row", F.inline("found"))
     telling = (F.col("kind") != "context") | F.col("value").rlike(LONG_NUMBER)
     patterns = trusted_patterns(each.where(telling), **options)
     discovered = (
         each.where("kind = 'context'")
         .join(patterns, "pattern")
-        .groupBy("id")
+        .groupBy("row")
         .agg(F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     )
     seeds = F.transform(
@@ -173,7 +174,7 @@ def find_personal_data(documents: DataFrame, id: str = "doc_id", text: str = "te
     order = F.array(*map(F.lit, KINDS))
     keyed = lambda s: F.struct(s["start"], F.array_position(order, s["kind"]), s["end"], s.alias("span"))
     both = F.concat(seeds, F.coalesce("more", F.array().cast("array<struct<kind: string, start: int, end: int>>")))
-    return found.join(discovered, "id", "left").select(
+    return found.join(discovered, "row", "left").select(
         F.col("id").alias(id),
         F.transform(F.array_sort(F.transform(both, keyed)), lambda s: s["span"]).alias("spans"),
     )

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stockroom.llm.common import stored
 
@@ -121,9 +122,12 @@ def fit_quality(
     text: str = "text",
     label: str = "quality",
     rows: int = 4000,
+    most_lines: int = 400_000,
 ) -> QualityModel:
     """Learn from at most ``rows`` labelled documents, chosen by a hash of their ids.
 
+    Of these, only the first that have ``most_lines`` lines between them are used,
+    so what the driver gets is bounded however long documents are.
     ``labels`` has ``id`` and ``label`` (1: good); NULL labels take no part.
     Without labelled documents of both kinds every text scores one half.
     """
@@ -141,7 +145,11 @@ def fit_quality(
         return pa.StructArray.from_arrays([x, pa.array([p[1] for p in parts], pa.list_(pa.float64()))], ["x", "n"])
 
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
-    read = stored(texts.select("good", lines_of("text").alias("lines")), "labelled-lines").collect()
+    found = texts.select(F.xxhash64("id").alias("turn"), "good", lines_of("text").alias("lines"))
+    found = stored(found.withColumn("n", F.size("lines.n")), "labelled-lines")
+    upto = found.select("turn", F.sum("n").over(Window.orderBy("turn")).alias("upto"))
+    last = upto.where(F.col("upto") <= most_lines).select(F.max("turn")).scalar()
+    read = found.where(F.col("turn") <= last).collect()
     good = np.array([r["good"] for r in read], bool)
     width = 3 * OWN + 1
     docs = [(np.array(r["lines"]["x"]).reshape(-1, width), np.array(r["lines"]["n"])) for r in read]

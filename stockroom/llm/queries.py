@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.bpe import Tokenizer
-from stockroom.llm.common import ROW, bound_batches, numbered, stored, table
+from stockroom.llm.common import bound_batches, numbered, stored, table
 from stockroom.llm.decontamination import contamination, words
 from stockroom.llm.fill_in_middle import fill_in_middle, restored
 from stockroom.llm.near_duplicates import near_duplicate_groups
@@ -114,12 +114,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per row of the table, also if its id is NULL or repeated.
     """
-    documents = numbered(table(spark, folder, "documents").select("doc_id", "text"))
-    found = contamination(documents, table(spark, folder, "benchmark"), ROW, width=10)
-    sizes = documents.select(ROW, "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    documents, row = numbered(table(spark, folder, "documents").select("doc_id", "text"))
+    found = contamination(documents, table(spark, folder, "benchmark"), row, width=10)
+    sizes = documents.select(row, "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return sizes.join(found.withColumnRenamed("doc", ROW), ROW, "left").select(
+    return sizes.join(found.withColumnRenamed("doc", row), row, "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),

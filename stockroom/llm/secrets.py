@@ -2,9 +2,8 @@
 
 A vocabulary built from ordinary text packs words into few tokens, but a
 random key falls apart into many.  A string whose characters per token stay
-under ``ratio`` is therefore taken for a secret, once strings that only look
-random are set aside: digests of known length, UUIDs, and identifiers made of
-words.
+under ``ratio`` is therefore taken for a secret, unless it is known to be none:
+a digest of known length, a UUID, or an identifier made of words.
 """
 
 from __future__ import annotations
@@ -32,15 +31,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
-# Strings that may be random: letters and digits, longer than most words.
+# Strings that may be random: longer than most words, with a letter.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
+LETTER = re.compile(r"[A-Za-z]")
 # Digests: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal.
 DIGEST = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-# Names in code, paths and slugs: words joined by signs, a number at the end of each at most.
-# A run of signs matches whole, so that a failed match takes linear time.
-IDENTIFIER = re.compile(r"[A-Za-z]*[0-9]{0,4}([+/_=-]++[A-Za-z]*[0-9]{0,4})*")
+# Words of an identifier, joined by signs, numbers or a capital letter.
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+# A word of the language has this many characters per token at least.
+WORD_RATIO = 2.5
+# Long strings are encoded in pieces, as the time for one grows faster than its length.
+PIECE = 256
 RATIO = 2.0
 MARK = "[SECRET]"
 
@@ -54,10 +56,22 @@ def _vocabulary(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def _of_words(found: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether words make up at least half of a string."""
+    words = (w[0] for w in WORD.finditer(found))
+    known = sum(len(w) for w in words if len(w) >= WORD_RATIO * _tokens(f" {w.lower()}", vocabulary))
+    return 2 * known >= len(found)
+
+
+def _tokens(text: str, vocabulary: tiktoken.Encoding) -> int:
+    return sum(len(vocabulary.encode_ordinary(text[k : k + PIECE])) for k in range(0, len(text), PIECE))
+
+
 def _is_random(found: str, vocabulary: tiktoken.Encoding, ratio: float) -> bool:
-    if not MIXED.match(found) or any(p.fullmatch(found) for p in (DIGEST, UUID, IDENTIFIER)):
+    """Whether a string with letters has few characters per token, and isn't known to be harmless."""
+    if not LETTER.search(found) or len(found) >= ratio * _tokens(found, vocabulary):
         return False
-    return len(found) < ratio * len(vocabulary.encode_ordinary(found))
+    return not (DIGEST.fullmatch(found) or UUID.fullmatch(found) or _of_words(found, vocabulary))
 
 
 def find_secrets(

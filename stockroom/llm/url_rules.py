@@ -1,6 +1,7 @@
 """Allow and block rules for web addresses.
 
-An address is expanded into every host suffix with every path prefix.  The
+An address is expanded into its host suffixes with its path prefixes, as deep
+as the deepest rule.  The
 expressions meet the rules on a short prefix of their digest, an equi-join on
 small keys; the full digest and the path then confirm the match, and the
 longest rule decides.  Each distinct address is judged once, however often it
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.llm.common import free_name
+
 SHORT = 8
 
 
@@ -29,19 +32,22 @@ def _digest(host: Column, folder: Column) -> Column:
     return F.sha2(F.concat(host, F.lit("\n"), folder), 256)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Digests of each host suffix with no path and with each folder of the path."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
+def _expressions(host: Column, path: Column, labels: int, folders: int) -> Column:
+    """Digests of each host suffix with no path and with each folder of the path.
+
+    Suffixes have at most ``labels`` labels, and folders at most ``folders`` slashes.
+    """
+    names, parts = F.split(host, r"\."), F.split(path, "/")
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
+        F.sequence(F.greatest(F.lit(1), F.size(names) - labels + 1), F.size(names)),
+        lambda k: F.array_join(F.slice(names, k, F.size(names)), "."),
     )
-    folders = F.transform(
-        F.slice(F.sequence(F.lit(1), F.size(parts)), 1, F.size(parts) - 1),
+    paths = F.transform(
+        F.slice(F.sequence(F.lit(1), F.size(parts)), F.lit(1), F.least(F.size(parts) - 1, F.lit(folders))),
         lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.lit("/")),
     )
-    folders = F.concat(F.array(F.lit("")), folders)
-    return F.flatten(F.transform(suffixes, lambda h: F.transform(folders, lambda f: _digest(h, f))))
+    paths = F.concat(F.array(F.lit("")), paths)
+    return F.flatten(F.transform(suffixes, lambda h: F.transform(paths, lambda f: _digest(h, f))))
 
 
 def judge_urls(
@@ -62,10 +68,12 @@ def judge_urls(
         "verdict",
         _digest(F.col("host"), folder).alias("rule_digest"),
     ).withColumn("short", F.substring("rule_digest", 1, SHORT))
+    depths = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
+    labels, folders = max(depths[0] or 1, 1), depths[1] or 0
     host, path = host_and_path(F.col("address"))
     addresses = pages.select(F.col(url).alias("address")).where("address is not null").distinct()
     wanted = addresses.select(
-        "address", path.alias("full_path"), F.explode(_expressions(host, path)).alias("digest")
+        "address", path.alias("full_path"), F.explode(_expressions(host, path, labels, folders)).alias("digest")
     ).withColumn("short", F.substring("digest", 1, SHORT))
     fits = (F.col("digest") == F.col("rule_digest")) & F.startswith("full_path", "rule_path")
     rank = F.struct(F.length("rule"), F.col("verdict") == "block", "rule")
@@ -76,15 +84,17 @@ def judge_urls(
         .agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best"))
     )
     host, path = host_and_path(F.col(url))
+    address, found = free_name(pages, "address"), free_name(pages, "best")
+    best = best.select(F.col("address").alias(address), F.col("best").alias(found))
     return (
-        pages.join(best, pages[url] == best["address"], "left")
+        pages.join(best, pages[url] == best[address], "left")
         .withColumns(
             {
                 "host": F.coalesce(host, F.lit("")),
                 "path": F.coalesce(path, F.lit("")),
-                "rule": F.col("best.rule"),
-                "verdict": F.coalesce("best.verdict", F.lit(default)),
+                "rule": F.col(found)["rule"],
+                "verdict": F.coalesce(F.col(found)["verdict"], F.lit(default)),
             }
         )
-        .drop("address", "best")
+        .drop(address, found)
     )

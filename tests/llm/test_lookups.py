@@ -24,11 +24,11 @@ def test_benchmark_passages(spark, documents, texts):
 
 def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, tmp_path):
     passage, clean = prose(1, 40), prose(2, 40)
-    rows = [(None, passage), (None, clean), (5, passage), (5, clean)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(None, passage, 8), (None, clean, 8), (5, passage, 8), (5, clean, 8)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, Row int")
     items = spark.createDataFrame([("b", prose(1, 12))], "item_id string, text string")
     left = without_benchmark_passages(documents, items).collect()
-    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (5, clean)} and len(left) == 2
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (5, clean)} and [r.Row for r in left] == [8, 8]
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     found = benchmark_overlap(spark, str(tmp_path)).collect()
@@ -53,8 +53,9 @@ def test_url_rules(spark):
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, 1) for u in [*urls, None]], "url string, rule int")
+    pages = spark.createDataFrame([(u, 1, 2, 3) for u in [*urls, None]], "url string, rule int, best int, Address int")
     rows = judge_urls(pages, rules).collect()
+    assert all((r.best, r.Address) == (2, 3) for r in rows)
     assert len(rows) == len(urls) + 1
     assert all((r.host, r.path, r.rule, r.verdict) == urls[r.url] for r in rows)
 
