@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor costs its own tasks only, not the steps before them.
     """
     path = new_store_root(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,8 +13,9 @@ hash in it.  Equal passages have equal anchors, so:
 An anchor with more entries than a shard may hold has its passages grouped by
 Spark instead, one by one.  Each shard sorts its suffixes and finds common prefixes on their transform by
 increasing length: extending backwards from the places where prefixes of
-length l end gives those of length l + 1.  It stops at ``length``: suffixes
-that no place separates by then share a passage.
+length l end gives those of length l + 1.  It starts at the last length that
+sorting has compared by the way and stops at ``length``: suffixes that no
+place separates by then share a passage.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from stockroom.llm.common import stored
 GRAM = 16
 SHARD_BYTES = 64 << 20
 CONTEXT_BYTES = 4 << 20
+ANCHORS_AT_ONCE = 1 << 18
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,14 +78,32 @@ def _as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def suffix_order(codes: np.ndarray, to_end: np.ndarray, depth: int) -> np.ndarray:
+def _cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and, laid end to end, bytes of some ranges of a text."""
+    sizes = end - start
+    before = np.cumsum(sizes) - sizes
+    return sizes, data[np.arange(sizes.sum()) + np.repeat(start - before, sizes)]
+
+
+def _context_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """``gram, id, at, context`` rows of numbers, lengths and bytes."""
+    gram, id, at, sizes, data = map(np.concatenate, zip(*found))
+    ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    context = pa.Array.from_buffers(pa.binary(), len(gram), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([*map(pa.array, (gram, id, at)), context], ["gram", "id", "at", "context"])
+
+
+def suffix_order(codes: np.ndarray, to_end: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Suffixes in order of their first ``depth`` codes at least, by doubling the length compared.
 
+    Also where, in this order, a suffix differs from the one before within a
+    shorter length, and that length: the last one compared below ``depth``.
+
     ``codes`` are bytes plus one; 0 ends a text, and ``to_end`` counts the
     codes before that.  Ends differ from one another, earlier ones first.
     Only suffixes that are still tied are sorted again.
     """
-    n, step = len(codes), 7
+    n, step = len(codes), min(7, depth)
     ahead = np.r_[codes, np.zeros(step, codes.dtype)]
     key = np.zeros(n, np.int64)
     for k in range(step):
@@ -108,11 +128,14 @@ def suffix_order(codes: np.ndarray, to_end: np.ndarray, depth: int) -> np.ndarra
     items = order[tied[ended]]
     sort(tied[ended], items, rank[items] * n + items)
     tied = tied[~ended]
+    parted, known = rank[order] == slots, step
     while step < depth and len(tied):
+        if step > known:
+            parted, known = rank[order] == slots, step
         items = order[tied]
         tied = sort(tied, items, rank[items] * n + rank[items + step])
         step *= 2
-    return order
+    return order, parted, known
 
 
 def shared_prefixes(codes: np.ndarray, to_end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,17 +143,15 @@ def shared_prefixes(codes: np.ndarray, to_end: np.ndarray, length: int) -> tuple
 
     ``codes`` and ``to_end`` are those of ``suffix_order``; the last code is 0.
     """
-    order = suffix_order(codes, to_end, length)
+    order, parted, known = suffix_order(codes, to_end, length)
     before = codes[order - 1]
     by_code = before.argsort(kind="stable").astype(np.int32)
     # Two places in a row with the same code before them: extended by it, they are neighbours.
     extended = before[by_code]
     target = np.flatnonzero((extended[1:] == extended[:-1]) & (extended[1:] > 0)).astype(np.int32) + 1
     low, high = by_code[target - 1], by_code[target]
-    first = codes[order]
-    parted = np.r_[True, (first[1:] != first[:-1]) | (first[1:] == 0)]
     newly = parted
-    for _ in range(1, length):
+    for _ in range(known, length):
         upto = np.cumsum(newly, dtype=np.int32)
         reached = upto[high] > upto[low]
         newly = np.zeros(len(order), bool)
@@ -143,8 +164,8 @@ def shared_prefixes(codes: np.ndarray, to_end: np.ndarray, length: int) -> tuple
     return order, np.cumsum(parted) - 1
 
 
-def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each place of each context, the smallest id whose context has its passage too."""
+def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> np.ndarray:
+    """For each passage of each context in turn, the smallest id whose context has it too."""
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) + 1
     ends = np.cumsum(sizes)
     codes = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
@@ -156,22 +177,25 @@ def _least_by_place(contexts: list[bytes], least: np.ndarray, length: int) -> li
     np.minimum.at(smallest, group, least[owner[order]])
     of_place = np.empty(len(codes), np.int64)
     of_place[order] = smallest[group]
-    return [of_place[end - size : end - length] for end, size in zip(ends.tolist(), sizes.tolist())]
+    return of_place[to_end >= length]
 
 
-def _least_of_passages(grams: np.ndarray, contexts: list[bytes], least: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each passage of each distinct context, the smallest id that has it.
+def _least_of_passages(
+    grams: np.ndarray, contexts: list[bytes], least: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each passage of each distinct context in turn, the context's number and the smallest id that has it.
 
     The only context of an anchor is done with its own smallest id; the others are compared.
     """
-    found = [np.full(len(c) - length + 1, i) for c, i in zip(contexts, least.tolist())]
+    sizes = np.fromiter(map(len, contexts), np.int64, len(contexts)) - length + 1
+    owner = np.repeat(np.arange(len(contexts)), sizes)
+    found = least[owner]
     _, anchor, times = np.unique(grams, return_inverse=True, return_counts=True)
-    differ = np.flatnonzero(times[anchor] > 1)
-    if len(differ):
-        compared = _least_by_place([contexts[k] for k in differ], least[differ], length)
-        for k, places in zip(differ.tolist(), compared):
-            found[k] = places
-    return found
+    differs = times[anchor] > 1
+    if differs.any():
+        some = [contexts[k] for k in np.flatnonzero(differs).tolist()]
+        found[differs[owner]] = _least_by_place(some, least[differs], length)
+    return owner, found
 
 
 def distinct_surroundings(contexts: DataFrame) -> DataFrame:
@@ -192,10 +216,8 @@ def shared_ranges(entries: DataFrame, length: int, shard_bytes: int = CONTEXT_BY
 
     def compared(group: pa.Table) -> pa.Table:
         own, n = group["least"].to_numpy(), group["n"].to_numpy()
-        found = _least_of_passages(group["gram"].to_numpy(), group["context"].to_pylist(), own, length)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        owner, least = np.repeat(np.arange(len(found)), sizes), np.concatenate(found)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        owner, least = _least_of_passages(group["gram"].to_numpy(), group["context"].to_pylist(), own, length)
+        place = np.arange(len(owner)) - np.searchsorted(owner, np.arange(len(own)))[owner]
         first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])])
         last = np.r_[first[1:], len(owner)] - 1
         repeated = (least[first] < own[owner[first]]) | (n[owner[first]] > 1)
@@ -280,20 +302,22 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
 
     def surroundings(batches):
         for batch in batches:
-            rows = {"gram": [], "id": [], "at": [], "context": []}
+            found, size = [], 0
             for i, t, wanted in zip(*(batch[c].to_pylist() for c in ("id", "text", "grams"))):
                 data = _as_bytes(t)
                 place, gram, least = anchors(data, length)
                 chosen = np.isin(gram, np.array(wanted, np.int64))
-                gram, raw = gram[chosen], data.tobytes()
-                first, last = anchored_range(place[chosen], gram, least, length)
-                for start, end, g in zip(first.tolist(), (last + length).tolist(), gram.tolist()):
-                    rows["gram"].append(g)
-                    rows["id"].append(i)
-                    rows["at"].append(start)
-                    rows["context"].append(raw[start:end])
-            numbers = [(c, pa.int64()) for c in ("gram", "id", "at")]
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([*numbers, ("context", pa.binary())]))
+                first, last = anchored_range(place[chosen], gram[chosen], least, length)
+                for k in range(0, len(first), ANCHORS_AT_ONCE):
+                    start, end = first[k : k + ANCHORS_AT_ONCE], last[k : k + ANCHORS_AT_ONCE] + length
+                    sizes, cut = _cut(data, start, end)
+                    found.append((gram[chosen][k : k + ANCHORS_AT_ONCE], np.full(len(start), i), start, sizes, cut))
+                    size += len(start)
+                    if size >= ANCHORS_AT_ONCE:
+                        yield _context_rows(found)
+                        found, size = [], 0
+            if found:
+                yield _context_rows(found)
 
     wanted = several.groupBy("id").agg(F.collect_list("gram").alias("grams"))
     around = own.join(wanted, "id").mapInArrow(surroundings, "gram long, id long, at long, context binary")
