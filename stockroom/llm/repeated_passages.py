@@ -267,9 +267,9 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     must be unique integers.
     """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
-    named = stored(texts.select("id", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("name")), "names")
-    firsts = stored(named.groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n")), "first-texts")
-    copies = named.join(firsts.select("name", F.col("id").alias("first")), "name").where("id > first")
+    sized = stored(texts.select("id", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("name")), "names")
+    firsts = stored(sized.groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n")), "first-texts")
+    copies = sized.join(firsts.select("name", F.col("id").alias("first")), "name").where("id > first")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.col("n").cast("long").alias("end"))
     own = texts.join(copies.select("id"), "id", "left_anti")
     shards = (firsts.agg(F.sum("n")).first()[0] or 0) // SHARD_BYTES + 1
@@ -323,9 +323,11 @@ def repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "tex
     around = own.join(wanted, "id").mapInArrow(surroundings, "gram long, id long, at long, context binary")
     contexts = stored(around, "surroundings")
     entries = stored(distinct_surroundings(contexts), "distinct-surroundings")
-    ranges = stored(shared_ranges(entries, length), "shared-ranges")
+    # Surroundings meet their ranges by two hashes of 64 bits, which take less room than the bytes.
+    named = F.xxhash64("context").alias("name")
+    ranges = stored(shared_ranges(entries, length).select("gram", named, "n", "start", "end", "least"), "shared-ranges")
     partial = (
-        joined_evenly(contexts, ranges, ["gram", "context"])
+        joined_evenly(contexts.select("gram", named, "id", "at"), ranges, ["gram", "name"])
         .where("least < id")
         .select("id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     )
