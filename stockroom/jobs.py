@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from stockroom.operators.components import connected_components
 from stockroom.plans import (
+    data_access,
     erasure,
     incremental,
     landing_audit,
     page_load,
     raw_load,
+    recommendations,
     replenishment,
     sales_reports,
     segments,
@@ -44,6 +46,7 @@ from stockroom.schemas import (
 from stockroom.session import configure, new_store_root
 from stockroom.sources import pages
 from stockroom.sources.landing import document_json, landed_rows, read_landed
+from stockroom.sources.lookup import write_for_lookup
 from stockroom.sources.releases import ReleaseStore
 from stockroom.sources.store import TableStore
 
@@ -152,6 +155,13 @@ def erase_deleted_customers(spark, landing_dir, store_root=None):
     return reduce(DataFrame.unionByName, rows)
 
 
+def customer_data_export(spark, landing_dir, store_root=None):
+    """A copy for each customer of all records held about them, stored so that one customer's are read alone."""
+    r = _refresh(spark, landing_dir, store_root, "data-export")
+    copies = data_access.customer_copies(r.raw(SALES), r.raw(CUSTOMERS), r.rules)
+    return write_for_lookup(r.store, "customer_copies", copies, ["customer_id"]).select(copies.columns)
+
+
 def ingest_all_raw(spark, landing_dir, store_root=None):
     """Load all eight raw tables, write the quarantine, report per entity.
 
@@ -385,6 +395,18 @@ def transfer_proposals(spark, landing_dir, store_root=None):
     return replenishment.transfer_proposals(r.inventory_snapshot)
 
 
+def purchase_proposals(spark, landing_dir, store_root=None):
+    """What to order from suppliers: shortages that neither transfers nor open deliveries cover."""
+    r = _refresh(spark, landing_dir, store_root, "purchase-proposals")
+    return replenishment.purchase_proposals(r.inventory_snapshot, r.movement_lines, r.products)
+
+
+def lost_sales(spark, landing_dir, store_root=None):
+    """Units and revenue each outlet lost while a product was out of stock."""
+    r = _refresh(spark, landing_dir, store_root, "lost-sales")
+    return stock_reports.lost_sales(r.ledger, r.hourly_sales, r.products, PERIOD_FIRST_DAY, REPORT_DATE)
+
+
 # ---- sales analytics ---------------------------------------------------------------
 def _at_outlet(r: Refresh) -> DataFrame:
     return stock.sales_with_outlet(r.sales_lines, r.registers)
@@ -436,6 +458,19 @@ def receivables_aging(spark, landing_dir, store_root=None):
     return sales_reports.receivables_aging(_refresh(spark, landing_dir, store_root, "receivables").raw(SALES), REPORT_DATE)
 
 
+def sales_cube(spark, landing_dir, store_root=None):
+    """Orders, units and revenue by outlet, product type and month, with every subtotal."""
+    r = _refresh(spark, landing_dir, store_root, "sales-cube")
+    return sales_reports.sales_cube(_at_outlet(r), r.products)
+
+
+def product_recommendations(spark, landing_dir, store_root=None):
+    """Up to ten products for each known customer, by what customers with shared purchases bought."""
+    r = _refresh(spark, landing_dir, store_root, "recommendations")
+    bought = r.store.replace("purchases", recommendations.purchases(r.sales_lines, r.rules))
+    return recommendations.product_recommendations(bought, r.products)
+
+
 def basket_pair_counts(spark, landing_dir, store_root=None):
     """Pairs of products bought together in at least three sales."""
     return sales_reports.basket_pair_counts(_refresh(spark, landing_dir, store_root, "basket-pairs").sales_lines)
@@ -635,6 +670,11 @@ def upsert_change_summary(spark, landing_dir, store_root=None):
     return landing_audit.upsert_change_summary(read_landed(spark, landing_dir, SALES))
 
 
+def revenue_restatements(spark, landing_dir, store_root=None):
+    """How each extract run changed the revenue already stored for a day."""
+    return landing_audit.revenue_restatements(read_landed(spark, landing_dir, SALES))
+
+
 def outlet_changes(spark, landing_dir, store_root=None):
     """Outlet renames and address changes between runs."""
     return landing_audit.outlet_changes(read_landed(spark, landing_dir, OUTLETS))
@@ -685,6 +725,29 @@ def write_clustered_sales_lines(spark, landing_dir, store_root=None):
     )
 
 
+def write_lookup_tables(spark, landing_dir, store_root=None):
+    """Customers, products and suppliers written so that one record is found by its id without reading the rest."""
+    r = _refresh(spark, landing_dir, store_root, "lookup-tables")
+    tables = (
+        ("customers", r.customers, "customer_id", "customer_name"),
+        ("products", r.products, "product_id", "name"),
+        ("suppliers", r.suppliers, "supplier_id", "supplier_name"),
+    )
+    return reduce(DataFrame.unionByName, [
+        write_for_lookup(r.store, f"lookup/{name}", rows, [key]).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("id"), F.col(title).alias("name")
+        )
+        for name, rows, key, title in tables
+    ])
+
+
+def write_sales_line_lookups(spark, landing_dir, store_root=None):
+    """The sales lines written so that lookups by product and by email each open one slice of the files."""
+    r = _refresh(spark, landing_dir, store_root, "line-lookups")
+    stored = write_for_lookup(r.store, "lookup/sales_lines", r.sales_lines, ["product_id", "contact_email"])
+    return stored.select("order_id", "row_id", "product_id", "contact_email", "quantity", "price_total")
+
+
 def end_to_end_refresh(spark, landing_dir, store_root=None):
     """Land page files, load raw tables from them, refresh the warehouse, rebuild the ledger."""
     root = store_root or new_store_root(spark, "end-to-end")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stockroom.functions.values import amount, timestamp
+from stockroom.functions.values import AMOUNT, SUM_AMOUNT, amount, timestamp
 from stockroom.plans.raw_load import valid_ids
 from stockroom.schemas import MAX_ID_LENGTH
 from stockroom.sources.landing import arrival, landed_rows
@@ -289,3 +289,36 @@ def inventory_snapshot_diff(first_per_run: DataFrame) -> DataFrame:
     return pairs.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "product_id", "outlet_id", F.col("pair_run").alias("run_id"), "kind", "old_count", "new_count"
     )
+
+
+def revenue_restatements(landed_sales: DataFrame) -> DataFrame:
+    """How each run changed the sales, revenue and voided revenue stored for a day.
+
+    A run that brings a new version of a sale takes the old one from its day
+    and adds the new one to its own.  These changes are summed per run and day,
+    and each day's sums are added up in run order.
+    """
+    price = F.coalesce(amount("total_price"), F.lit(0).cast(AMOUNT))
+    version = F.struct(
+        F.to_date(timestamp("sale_date")).alias("sale_day"),
+        F.lit(1).alias("sales"),
+        price.alias("revenue"),
+        F.when(F.col("status") == "VOIDED", price).otherwise(F.lit(0).cast(AMOUNT)).alias("voided"),
+    )
+    stored = last_per_run(landed_sales, ["sale_date", "total_price", "status"]).select("id", "run_id", version.alias("new"))
+    stored = stored.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("run_id")))
+    edits = stored.where(~F.col("new").eqNullSafe(F.col("old")))
+    measures = ("sales", "revenue", "voided")
+    removed = edits.where("old IS NOT NULL").select("run_id", "old.sale_day", *[(-F.col("old")[m]).alias(m) for m in measures])
+    moved = edits.select("run_id", "new.*").unionByName(removed)
+    changes = moved.groupBy("run_id", "sale_day").agg(*[F.sum(m).alias(m) for m in measures])
+    changes = changes.where("sales != 0 OR revenue != 0 OR voided != 0")
+    upto = Window.partitionBy("sale_day").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "run_id",
+        "sale_day",
+        F.sum("sales").over(upto).alias("sales"),
+        F.sum("revenue").over(upto).cast(SUM_AMOUNT).alias("revenue"),
+        F.sum("voided").over(upto).cast(SUM_AMOUNT).alias("voided"),
+        F.col("revenue").cast(SUM_AMOUNT).alias("revenue_change"),
+    )

@@ -13,13 +13,13 @@ from stockroom.plans.stock import keyed_rows
 from stockroom.rules import RECEIVED, SUPPLIER
 
 
-def transfer_proposals(inventory_snapshot: DataFrame) -> DataFrame:
-    """Units of each product that outlets with a surplus can send to outlets that are short of it.
+def needs_and_surpluses(inventory_snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What outlets need of a product and what others can spare: ``product_id, units, place``, greatest first.
 
     An outlet is short at or below its reorder point, and needs what its
     restock level is above its stock; stock above the restock level is surplus.
-    The greatest need is served first, from the greatest surplus.  Outlets that
-    a product lists more than once are left out, as their stock is unclear.
+    Outlets that a product lists more than once are left out, as their stock is
+    unclear.
     """
     rows = inventory_snapshot.select(
         "product_id", "outlet_id", "ats",
@@ -32,11 +32,18 @@ def transfer_proposals(inventory_snapshot: DataFrame) -> DataFrame:
 
     def side(units, condition=F.lit(True)):
         place = F.struct((-units).alias("most"), "outlet_id")
-        return once.where(condition).select("product_id", units.alias("units"), place.alias("place"))
+        return once.where(condition & (units > 0)).select("product_id", units.alias("units"), place.alias("place"))
 
     need = side(F.col("restock_level") - F.col("ats"), F.col("ats") <= F.col("reorder_point"))
-    surplus = side(F.col("ats") - F.col("restock_level"))
-    return allocate(need, surplus, ["product_id"]).select(
+    return need, side(F.col("ats") - F.col("restock_level"))
+
+
+def transfer_proposals(inventory_snapshot: DataFrame) -> DataFrame:
+    """Units of each product that outlets with a surplus can send to outlets that are short of it.
+
+    The greatest need is served first, from the greatest surplus.
+    """
+    return allocate(*needs_and_surpluses(inventory_snapshot), ["product_id"]).select(
         "product_id",
         F.col("supply.outlet_id").alias("from_outlet_id"),
         F.col("demand.outlet_id").alias("to_outlet_id"),
@@ -44,6 +51,29 @@ def transfer_proposals(inventory_snapshot: DataFrame) -> DataFrame:
     )
 
 
+def purchase_proposals(inventory_snapshot: DataFrame, movement_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """What to order from suppliers: needs that neither transfers nor open deliveries cover.
+
+    ``need`` is always ``transferred + on_order + units``.
+    """
+    key = ["outlet_id", "product_id"]
+    nothing = F.lit(0).cast(SUM_AMOUNT)
+    need, _ = needs_and_surpluses(inventory_snapshot)
+    short = need.select(F.col("place.outlet_id").alias("outlet_id"), "product_id", F.col("units").cast(AMOUNT).alias("need"))
+    moved = transfer_proposals(inventory_snapshot).groupBy(F.col("to_outlet_id").alias("outlet_id"), "product_id")
+    coming = movement_lines.where((F.col("type") == SUPPLIER) & F.col("status").isin("OPEN", "SENT") & (F.col("count") > 0))
+    covered = short.join(moved.agg(F.sum("units").alias("transferred")), key, "left").join(
+        coming.groupBy(*key).agg(F.sum("count").alias("on_order")), key, "left"
+    )
+    amounts = covered.select(
+        *key, "need", *[F.coalesce(c, nothing).cast(SUM_AMOUNT).alias(c) for c in ("transferred", "on_order")]
+    )
+    ordered = amounts.withColumn("units", (F.col("need") - F.col("transferred") - F.col("on_order")).cast(SUM_AMOUNT))
+    return ordered.where("units > 0").join(products.select("product_id", "supplier_name"), "product_id", "left").select(
+        *key, "supplier_name", "need", "transferred", "on_order", "units"
+    )
+
+
 def fifo_stock_valuation(ledger: DataFrame, movement_lines: DataFrame, month_ends: list[date]) -> DataFrame:
     """Value of each product's stock at the end of some months, when the oldest stock leaves first.
 

@@ -496,3 +496,38 @@ def receivables_aging(raw_sales: DataFrame, as_of: date) -> DataFrame:
         total(age.isNull()).alias("owed_undated"),
         F.min("sale_date").alias("oldest_sale"),
     )
+
+
+def sales_cube(lines_at_outlet: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue by outlet, product type and month, with every subtotal and the total.
+
+    An order has one outlet and one month, so only its types can repeat.  Its
+    lines are summed per type first, and one of these rows stands for the whole
+    order.  Orders then add up like amounts, and the subtotals come from rows as
+    few as the groups, not from distinct counts over all lines.
+    """
+    types = products.select("product_id", F.col("type").alias("product_type"))
+    month = F.trunc(F.to_date("sale_date"), "month").alias("month")
+    typed = lines_at_outlet.join(types, "product_id", "left").repartition("order_id")
+    per_order = typed.groupBy("order_id", F.col("register_outlet_id").alias("outlet_id"), "product_type", month).agg(
+        F.sum("quantity").alias("units"), F.sum("price_total").alias("revenue")
+    )
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_type")) == 1
+    dimensions = ["outlet_id", "product_type", "month"]
+    groups = per_order.withColumn("first", first).groupBy(*dimensions).agg(
+        F.count(F.lit(1)).alias("with_type"),
+        F.count_if("first").alias("whole"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    flags = [(F.grouping(c) == 1).alias(f) for c, f in zip(dimensions, ("all_outlets", "all_types", "all_months"))]
+    sums = [F.sum(c).alias(c) for c in ("with_type", "whole", "units", "revenue")]
+    return groups.cube(*dimensions).agg(*flags, *sums).select(
+        *dimensions,
+        "all_outlets",
+        "all_types",
+        "all_months",
+        F.when(F.col("all_types"), F.col("whole")).otherwise(F.col("with_type")).alias("orders"),
+        F.col("units").cast(WIDE_UNITS).alias("units"),
+        F.col("revenue").cast(SUM_AMOUNT).alias("revenue"),
+    )

@@ -413,3 +413,50 @@ def consignment_performance(raw_consignments: DataFrame) -> DataFrame:
         F.count(F.when(F.col("received") <= F.col("due"), 1)).alias("on_time"),
         F.avg(days).alias("avg_days_to_receive"),
     )
+
+
+def lost_sales(ledger: DataFrame, hourly: DataFrame, products: DataFrame, first: date, until: date, enough_hours: int = 168) -> DataFrame:
+    """Units and revenue each outlet lost from ``first`` until ``until`` while a product was out of stock.
+
+    The rate of sale while in stock is taken for the hours without.  Fewer
+    than ``enough_hours`` in stock give no rate.  Sales and stock-outs are read
+    once per outlet and product, in time order: a sale falls in the last
+    stock-out begun before it, or in none if that has ended.
+    """
+    end = F.lit(str(until)).cast("timestamp")
+    begun = F.greatest(F.min("asof_time"), F.lit(str(first)).cast("timestamp")).alias("begin")
+    spans = timed_rows(ledger).where("ats IS NOT NULL").groupBy(*_KEY).agg(begun)
+    stockouts = stockout_periods(ledger).select(
+        *_KEY, F.col("start_time").alias("at"), F.least(F.coalesce("end_time", end), end).alias("over"),
+        F.lit(None).cast(UNITS).alias("sold"),
+    )
+    sales = hourly.where(F.col("hour") < end).select(
+        *_KEY, F.col("hour").alias("at"), F.lit(None).cast("timestamp").alias("over"), (-F.col("units")).cast(UNITS).alias("sold")
+    )
+    # A sale at the start of a stock-out took the last stock, so it comes first.
+    in_order = Window.partitionBy(*_KEY).orderBy("at", F.col("over").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    events = stockouts.unionByName(sales).join(spans, _KEY).withColumn("out_until", F.last("over", ignorenulls=True).over(in_order))
+    counted = F.col("sold").isNotNull() & (F.col("at") >= F.col("begin"))
+    is_out = F.coalesce(F.col("at") < F.col("out_until"), F.lit(False))
+
+    def micros(since, to):
+        return F.greatest(F.unix_micros(to) - F.unix_micros(since), F.lit(0))
+
+    def units(condition):
+        return F.coalesce(F.sum(F.when(counted & condition, F.col("sold"))), F.lit(0)).cast("double")
+
+    hour = 3_600_000_000
+    sums = events.groupBy(*_KEY, "begin").agg(
+        F.coalesce(F.sum(micros(F.greatest("at", "begin"), F.col("over"))), F.lit(0)).alias("out"),
+        units(~is_out).alias("sold_in"),
+        units(is_out).alias("sold_out"),
+    ).where("out > 0")
+    hours = sums.withColumn("hours_out", F.col("out") / hour).withColumn(
+        "hours_in", (micros(F.col("begin"), end) - F.col("out")) / hour
+    )
+    missed = F.col("sold_in") / F.col("hours_in") * F.col("hours_out") - F.col("sold_out")
+    lost = hours.withColumn("lost_units", F.when(F.col("hours_in") >= enough_hours, F.greatest(missed, F.lit(0.0))))
+    priced = lost.join(products.select("product_id", F.col("price").cast("double").alias("price")), "product_id", "left")
+    return priced.select(
+        *_KEY, "hours_out", "hours_in", "sold_in", "sold_out", "lost_units", (F.col("lost_units") * F.col("price")).alias("lost_revenue")
+    )
