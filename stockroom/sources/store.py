@@ -77,7 +77,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        # A partitioned table without rows has no file to read the columns from.
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def reset(self, table: str, ddl: str) -> DataFrame:
         """Empty the table, whatever it holds: its next version has the columns of ``ddl`` and no rows."""
