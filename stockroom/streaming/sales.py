@@ -96,9 +96,11 @@ class SalesStream:
         landed = self.landed.rows()
         own = landed.where(F.col("run_id").isin(runs))
         self.store.write_unit(QUARANTINE, raw_load.rejected(own, SALES), "run_id")
-        arrivals = self._last_per_run(own)
-        self.store.write_unit(ARRIVALS, arrivals, "run_id")
+        of_batch = F.col("run_id").isin(runs)
+        self.store.write_unit(ARRIVALS, self._last_per_run(self.landed.with_copies().where(of_batch)), "run_id")
         if "lines" in self.outputs:
+            # Read back, so that the documents aren't shuffled again.
+            arrivals = self.store.read_units(ARRIVALS, _arrivals_ddl()).where(of_batch)
             lines = warehouse.build_sales_lines(arrivals, self.rules, extra=_ARRIVAL)
             self.store.write_unit(ARRIVAL_LINES, lines, "run_id")
         if "late" in self.outputs:
@@ -164,9 +166,8 @@ class SalesStream:
         through = self._arrivals().select(F.max("run_id")).first()[0]
         if through is None:
             return
-        winners = self.winners()
+        winners = self.store.replace(self._base(through, ARRIVALS), self.winners())
         keys = winners.select(F.col("id").alias("order_id"), *_ARRIVAL)
-        self.store.replace(self._base(through, ARRIVALS), winners)
         if "lines" in self.outputs:
             lines = self._arrival_lines().join(keys, ["order_id", *_ARRIVAL], "left_semi")
             self.store.replace(self._base(through, ARRIVAL_LINES), lines)
