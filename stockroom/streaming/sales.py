@@ -24,7 +24,9 @@ runs before it; a late run therefore renews that of the later ones.
 ``compact()`` folds everything applied so far into a new version of three
 base tables (current arrivals and their lines) stamped with the last run
 they include; reads then take the base plus only the runs after it, so their
-cost stops growing with the number of runs.  When rows of a run that the base
+cost stops growing with the number of runs.  Folding moves every document, so
+it waits until replaced versions prevail: reads meet at most
+``VERSIONS_STORED`` versions a sale on average after a ``compact()``.  When rows of a run that the base
 includes arrive later, the base is given up until the next ``compact()``.
 Earlier files are left in place and simply no longer read.
 """
@@ -46,8 +48,12 @@ ARRIVALS = "sale_arrivals"
 ARRIVAL_LINES = "sale_arrival_lines"
 SEEN = "seen_sale_ids"
 LATE = "late_arrival_report"
+REPEATED = "repeated_in_run"
 BASE_MARKER = "base_through_run"
 
+# Stored versions a sale, on average, from which ``compact()`` folds them into one.
+VERSIONS_STORED = 3
+
 _ARRIVAL = ("run_id", "page", "pos")
 SEEN_DDL = "id STRING, run_id BIGINT"
 LATE_DDL = "run_id BIGINT, records BIGINT, late BIGINT, new_ids BIGINT"
@@ -114,13 +120,22 @@ class SalesStream:
             self.store.write_unit(SEEN, first, "run_id")
 
     def _last_per_run(self, batch: DataFrame) -> DataFrame:
-        """Each accepted id's last arrival within each run of the batch."""
+        """Each accepted id's last arrival within each run of the batch.
+
+        Only ids that arrive again within a run have to be compared.  They are
+        stored first, so that Spark knows how few they are and leaves all other
+        documents where they are instead of shuffling them.
+        """
         valid = raw_load.valid_ids(batch).select(self._columns)
+        key = ["run_id", "id"]
+        again = valid.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        again = self.store.replace(REPEATED, again)
         payload = [c for c in self._columns if c not in ("id", "run_id")]
-        picked = valid.groupBy("run_id", "id").agg(
+        picked = valid.join(again, key, "left_semi").groupBy(key).agg(
             F.max_by(F.struct(*payload), F.struct("page", "pos")).alias("_r")
         )
-        return picked.select("id", "run_id", "_r.*").select(self._columns)
+        once = valid.join(again, key, "left_anti").select(self._columns)
+        return once.unionByName(picked.select("id", "run_id", "_r.*"))
 
     # ---- views ---------------------------------------------------------------------
     def _through_run(self) -> int | None:
@@ -157,14 +172,16 @@ class SalesStream:
         return self._since_base(ARRIVAL_LINES, _lines_ddl(self.spark))
 
     def compact(self) -> None:
-        """Fold every applied run into a new set of base tables.
+        """Fold every applied run into a new set of base tables, once enough versions are replaced.
 
         The base tables are named by the last run they include and the
         marker naming that run is written last, so a reader sees either the
         previous base set or the new one, never a mix.
         """
-        through = self._arrivals().select(F.max("run_id")).first()[0]
-        if through is None:
+        through, stored, sales = self._arrivals().select(
+            F.max("run_id"), F.count("*"), F.approx_count_distinct("id")
+        ).first()
+        if through is None or stored < VERSIONS_STORED * sales:
             return
         winners = self.store.replace(self._base(through, ARRIVALS), self.winners())
         keys = winners.select(F.col("id").alias("order_id"), *_ARRIVAL)

@@ -7,6 +7,7 @@ import os
 from stockroom.plans import warehouse
 from stockroom.schemas import SALES
 from stockroom.sources.landing import read_landed
+from stockroom.streaming import sales
 from stockroom.streaming.sales import SalesStream
 
 
@@ -22,3 +23,25 @@ def test_lines_are_built_without_shuffling_documents_again(spark, data_root, scr
     monkeypatch.setattr(warehouse, "build_sales_lines", watched)
     stream.handle(batch, 0)
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_documents_stay_in_place_unless_their_id_repeats_in_a_run(spark, data_root, scratch_dir):
+    batch = read_landed(spark, os.path.join(data_root, "odd"), SALES)
+    kept = SalesStream(spark, scratch_dir)._last_per_run(batch)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan
+    assert kept.count() == batch.where("length(id) <= 100").select("run_id", "id").distinct().count()
+
+
+def test_compaction_waits_until_replaced_versions_prevail(spark, data_root, scratch_dir, monkeypatch):
+    landed = read_landed(spark, os.path.join(data_root, "odd"), SALES)
+    stream = SalesStream(spark, scratch_dir)
+    stream.handle(landed, 0)
+    before = stream.winners().count()
+    monkeypatch.setattr(sales, "VERSIONS_STORED", 1000, raising=False)
+    stream.compact()
+    assert stream._through_run() is None
+    monkeypatch.setattr(sales, "VERSIONS_STORED", 1)
+    stream.compact()
+    assert stream._through_run() == landed.agg({"run_id": "max"}).first()[0]
+    assert stream.winners().count() == stream._arrivals().count() == before

@@ -13,10 +13,17 @@ from stockroom.plans.landing_audit import late_arrivals
 from stockroom.plans.refresh import Refresh
 from stockroom.schemas import PRODUCTS, SALES
 from stockroom.sources.landing import read_landed
+from stockroom.streaming import sales
 from stockroom.streaming.catalogue import InventoryLogStream
 from stockroom.streaming.sales import SalesStream
 
 
+@pytest.fixture(autouse=True)
+def fold_at_every_compaction(monkeypatch):
+    """Let ``compact()`` fold few versions too, so that the tests read base tables."""
+    monkeypatch.setattr(sales, "VERSIONS_STORED", 0)
+
+
 def rendered(df):
     doc = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j")
     return Counter(r.j for r in df.select(doc).collect())
