@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.plans import raw_load, stock, warehouse
-from stockroom.plans.landing_audit import late_arrivals
+from stockroom.plans.landing_audit import first_seen, late_arrivals
 from stockroom.rules import DEFAULT_RULES, Rules
 from stockroom.schemas import SALES
 from stockroom.sources.store import TableStore, path_exists
@@ -110,14 +110,14 @@ class SalesStream:
             lines = warehouse.build_sales_lines(arrivals, self.rules, extra=_ARRIVAL)
             self.store.write_unit(ARRIVAL_LINES, lines, "run_id")
         if "late" in self.outputs:
-            since = landed.where(F.col("run_id") >= F.lit(runs[0]))
-            earlier = read_units_before(self.store, SEEN, SEEN_DDL, runs[0])
-            self.store.write_unit(LATE, late_arrivals(since, earlier_ids=earlier), "run_id")
-            ids = since.where(F.col("id").isNotNull()).select("id", "run_id")
-            first = ids.join(earlier.select("id"), "id", "left_anti").groupBy("id").agg(
-                F.min("run_id").alias("run_id")
-            )
-            self.store.write_unit(SEEN, first, "run_id")
+            from_first = F.col("run_id") >= F.lit(runs[0])
+            since = self.landed.with_copies().where(from_first)
+            seen = first_seen(since, read_units_before(self.store, SEEN, SEEN_DDL, runs[0]))
+            # A row without an id for each run: a run that isn't the first to have any id now is overwritten too.
+            marks = self.spark.createDataFrame([(None, r) for r in self.landed.runs() if r >= runs[0]], SEEN_DDL)
+            self.store.write_unit(SEEN, seen.unionByName(marks), "run_id")
+            seen = self.store.read_units(SEEN, SEEN_DDL).where(from_first)
+            self.store.write_unit(LATE, late_arrivals(since, seen), "run_id")
 
     def _last_per_run(self, batch: DataFrame) -> DataFrame:
         """Each accepted id's last arrival within each run of the batch.

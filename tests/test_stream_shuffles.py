@@ -45,3 +45,26 @@ def test_compaction_waits_until_replaced_versions_prevail(spark, data_root, scra
     stream.compact()
     assert stream._through_run() == landed.agg({"run_id": "max"}).first()[0]
     assert stream.winners().count() == stream._arrivals().count() == before
+
+
+def test_late_report_reads_landed_rows_once_besides_the_seen_ids(spark, data_root, scratch_dir, monkeypatch):
+    landed = read_landed(spark, os.path.join(data_root, "odd"), SALES)
+    stream = SalesStream(spark, scratch_dir, outputs=("late",))
+    scans, write = {}, stream.store.write_unit
+
+    def watched(table, df, unit):
+        # Below the subquery stands the other side of the join once more, which Spark runs once.
+        plan = df._jdf.queryExecution().executedPlan().toString().partition("SubqueryAdaptiveBroadcast")[0]
+        scans[table] = sum("FileScan" in line and "/landed]" in line for line in plan.splitlines())
+        write(table, df, unit)
+
+    monkeypatch.setattr(stream.store, "write_unit", watched)
+    stream.handle(landed.where("run_id > 202603100000"), 0)
+    assert (scans[sales.SEEN], scans[sales.LATE]) == (1, 1)
+    # A late run takes over ids that later runs were the first to have.
+    stream.handle(landed.where("run_id < 202603100000"), 1)
+    rows = landed.where("id IS NOT NULL")
+    first = rows.groupBy("id").agg({"run_id": "min"}).toDF("id", "run_id")
+    want = {r.run_id: r["count"] for r in first.groupBy("run_id").count().collect()}
+    found = {r.run_id: r.new_ids for r in stream.late_report().collect()}
+    assert found == {r.run_id: want.get(r.run_id, 0) for r in rows.select("run_id").distinct().collect()}
