@@ -99,11 +99,10 @@ class SalesStream:
         through = self._through_run()
         if through is not None and runs[0] <= through:
             self._mark_base(None)
-        landed = self.landed.rows()
-        own = landed.where(F.col("run_id").isin(runs))
-        self.store.write_unit(QUARANTINE, raw_load.rejected(own, SALES), "run_id")
         of_batch = F.col("run_id").isin(runs)
-        self.store.write_unit(ARRIVALS, self._last_per_run(self.landed.with_copies().where(of_batch)), "run_id")
+        own = self.landed.with_copies().where(of_batch)
+        self.store.write_unit(QUARANTINE, raw_load.rejected(own, SALES), "run_id")
+        self.store.write_unit(ARRIVALS, self._last_per_run(own), "run_id")
         if "lines" in self.outputs:
             # Read back, so that the documents aren't shuffled again.
             arrivals = self.store.read_units(ARRIVALS, _arrivals_ddl()).where(of_batch)
@@ -122,20 +121,17 @@ class SalesStream:
     def _last_per_run(self, batch: DataFrame) -> DataFrame:
         """Each accepted id's last arrival within each run of the batch.
 
-        Only ids that arrive again within a run have to be compared.  They are
-        stored first, so that Spark knows how few they are and leaves all other
-        documents where they are instead of shuffling them.
+        Only ids that arrive again within a run have to be compared.  The row
+        to keep of each is stored first, so that Spark knows how few they are:
+        it then reads the documents once and leaves them where they are.
         """
-        valid = raw_load.valid_ids(batch).select(self._columns)
-        key = ["run_id", "id"]
-        again = valid.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+        rows = raw_load.valid_ids(batch).select(*self._columns, place)
+        last = F.max_by("place", F.struct("page", "pos")).alias("last")
+        again = rows.groupBy("run_id", "id").agg(F.count("*").alias("n"), last).where("n > 1")
         again = self.store.replace(REPEATED, again)
-        payload = [c for c in self._columns if c not in ("id", "run_id")]
-        picked = valid.join(again, key, "left_semi").groupBy(key).agg(
-            F.max_by(F.struct(*payload), F.struct("page", "pos")).alias("_r")
-        )
-        once = valid.join(again, key, "left_anti").select(self._columns)
-        return once.unionByName(picked.select("id", "run_id", "_r.*"))
+        replaced = [rows["run_id"] == again["run_id"], rows["id"] == again["id"], rows["place"] != again["last"]]
+        return rows.join(again, replaced, "left_anti").select(self._columns)
 
     # ---- views ---------------------------------------------------------------------
     def _through_run(self) -> int | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from stockroom.plans import warehouse
+from stockroom.plans import raw_load, warehouse
 from stockroom.schemas import SALES
 from stockroom.sources.landing import read_landed
 from stockroom.streaming import sales
@@ -68,3 +68,21 @@ def test_late_report_reads_landed_rows_once_besides_the_seen_ids(spark, data_roo
     want = {r.run_id: r["count"] for r in first.groupBy("run_id").count().collect()}
     found = {r.run_id: r.new_ids for r in stream.late_report().collect()}
     assert found == {r.run_id: want.get(r.run_id, 0) for r in rows.select("run_id").distinct().collect()}
+
+
+def test_documents_are_read_once_and_each_run_keeps_one_row_an_id(spark, scratch_dir):
+    # Made-up sales: a page that landed twice, an id that moved to a later page, ids that are refused.
+    long = "x" * 101
+    places = [("a", 1, 0), ("a", 1, 0), ("b", 1, 1), ("b", 2, 0), ("c", 2, 1), (None, 2, 2), (long, 2, 3), (long, 2, 3)]
+    rows = [(id, run, page, pos) for run in (1, 2) for id, page, pos in places]
+    landed = spark.createDataFrame(rows, "id STRING, run_id BIGINT, page INT, pos INT")
+    landed.repartition(3).write.parquet(f"{scratch_dir}/rows")
+    stream = SalesStream(spark, f"{scratch_dir}/stream")
+    stream.handle(spark.read.schema(SALES.ddl).parquet(f"{scratch_dir}/rows"), 0)
+    kept = stream._arrivals().select("run_id", "id", "page", "pos").collect()
+    assert sorted(map(tuple, kept)) == [(run, *row) for run in (1, 2) for row in (("a", 1, 0), ("b", 2, 0), ("c", 2, 1))]
+    refused = stream.quarantine().select("run_id", "page", "pos", "reason").collect()
+    reasons = ((2, 2, raw_load.NULL_ID), (2, 3, raw_load.LONG_ID))
+    assert sorted(map(tuple, refused)) == [(run, *row) for run in (1, 2) for row in reasons]
+    plan = stream._last_per_run(stream.landed.with_copies())._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "/landed]" in line for line in plan.splitlines()) == 1
